@@ -64,3 +64,35 @@ def build_game_logs(box_scores: DataFrame, teams: DataFrame, seasons=None,
     out = with_opponent(latest_box_scores(df), teams)
     cols = list(schemas.GAME_LOG_COLUMNS) + (["ingested_at"] if keep_arrival else [])
     return out.select(*cols)
+
+
+# Reference SQL (DuckDB over the landed tables as views) stating what the stages return.
+
+# Latest season's regular players, one row per (player, position).
+ELIGIBLE_PLAYERS_CTE = """eligible_players AS (
+  SELECT DISTINCT ON (PLAYER_ID, POSITION) PLAYER_NAME, PLAYER_ID, AGE, POSITION, TEAM_ABBREVIATION
+  FROM player_totals
+  WHERE SEASON = (SELECT max(SEASON) FROM player_totals) AND MIN >= 500 AND GP >= 30
+)"""
+
+ELIGIBLE_PLAYERS_SQL = f"WITH {ELIGIBLE_PLAYERS_CTE} SELECT * FROM eligible_players"
+
+# Latest version of each (player, game) with phase flag, opponent code and id.
+GAME_LOGS_CTE = """game_logs AS (
+  SELECT SEASON_ID, PLAYER_ID, PLAYER_NAME, TEAM_ID, TEAM_ABBREVIATION, GAME_ID, GAME_DATE, MATCHUP,
+         WL, MIN, FGM, FGA, FG_PCT, FG3M, FG3A, FG3_PCT, FTM, FTA, FT_PCT, OREB, DREB, REB, AST, STL,
+         BLK, TOV, PF, PTS, PLUS_MINUS,
+         CAST(SEASON_TYPE = 'Playoffs' AS INTEGER) AS PLAYOFFS, l.OPPONENT,
+         t.id AS OPPONENT_ID
+  FROM (
+    SELECT *, CASE WHEN regexp_matches(MATCHUP, ' vs\\. | @ ')
+                   THEN regexp_extract(MATCHUP, '^.*?(?: vs\\. | @ )(.*)$', 1) END AS OPPONENT
+    FROM box_scores
+    QUALIFY row_number() OVER (PARTITION BY PLAYER_ID, GAME_ID ORDER BY ingested_at DESC) = 1
+  ) l
+  LEFT JOIN (SELECT abbreviation, min(id) AS id FROM teams
+             WHERE abbreviation IS NOT NULL GROUP BY abbreviation) t
+    ON t.abbreviation = l.OPPONENT
+)"""
+
+GAME_LOGS_SQL = f"WITH {GAME_LOGS_CTE} SELECT * FROM game_logs"

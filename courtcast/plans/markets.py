@@ -23,9 +23,14 @@ def with_page_keys(pages: DataFrame) -> DataFrame:
 
 
 def good_fetches(pages: DataFrame) -> DataFrame:
-    """Status-200 fetches; a url fetched twice in one crawl keeps its later fetch."""
+    """Status-200 fetches; a url fetched twice in one crawl keeps its later fetch.
+
+    The choice is made on the narrow key columns and applied with a semi join, so
+    the large ``html`` column is never shuffled.
+    """
     ok = pages.where(F.col("http_status") == 200)
-    return latest_version(ok, ["crawl_id", "url"], [F.col("fetched_at").desc()])
+    latest = ok.groupBy("crawl_id", "url").agg(F.max("fetched_at").alias("fetched_at"))
+    return ok.join(latest, ["crawl_id", "url", "fetched_at"], "left_semi")
 
 
 def latest_crawl(pages: DataFrame) -> DataFrame:
@@ -129,7 +134,8 @@ def build_upcoming_matchups(pages: DataFrame, spark: SparkSession,
     crawl_id = pts.select(F.max("crawl_id")).scalar()
     as_of = pages.where(F.col("crawl_id") == crawl_id).select(
         S.utc_date(F.min("fetched_at"), tz)).scalar()
-    fetches = latest_version(current, ["url"], [F.col("fetched_at").desc()])
+    latest = current.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    fetches = current.join(latest, ["url", "fetched_at"], "left_semi")
     blocks = fetches.select("page", F.inline(P.blocks_expr(F.col("html"))))
     dated = blocks.withColumn("GAME_DATE", S.resolve_game_date(F.col("DATE_LABEL"), as_of))
     sides = dated.select(
@@ -184,7 +190,8 @@ def build_page_markets(pages: DataFrame, markets: DataFrame) -> DataFrame:
     fetched = cur.groupBy("STAT", "crawl_id").agg(
         F.max("fetched_at").alias("fetched_at"),
         F.count_distinct("url").alias("pages"))
-    later = latest_version(cur, ["STAT", "url"], [F.col("fetched_at").desc()])
+    last_fetch = cur.groupBy("STAT", "url").agg(F.max("fetched_at").alias("fetched_at"))
+    later = cur.join(last_fetch, ["STAT", "url", "fetched_at"], "left_semi")
     rows = later.select("STAT", F.aggregate(P.tables_expr(F.col("html")), F.lit(0),
                                             lambda a, t: a + F.size(t["rows"])).alias("n_rows"))
     posted = rows.groupBy("STAT").agg((F.max("n_rows") > 0).alias("posted"))
@@ -201,3 +208,127 @@ def build_odds_page_audit(pages: DataFrame, markets: DataFrame) -> DataFrame:
     counted = P.page_counts(keyed)
     return counted.select("url", "fetched_at", "crawl_id", "http_status", "STAT", "page",
                           "n_games", "n_tables", "n_rows", "n_bad_over", "n_bad_under")
+
+
+# Reference SQL (DuckDB). It reads player rows as plain <tr> elements in page
+# order and assumes the PLAYER | OVER | UNDER column order, so it shares no
+# parsing logic with the Spark job.
+
+_CELL_TEXT = ("trim(regexp_replace(replace(replace(replace(replace(replace("
+              "regexp_replace({c}, '<[^>]*>', '', 'g'), '&nbsp;', ' '), '&#39;', ''''), "
+              "'&quot;', '\"'), '&amp;', '&'), chr(160), ' '), '\\s+', ' ', 'g'))")
+_ODDS_TEXT = "trim(replace(replace({c}, '−', '-'), chr(160), ' '))"
+_ODDS_RE = "'^{side}\\s*(\\d+(?:\\.\\d+)?)\\s*([+-]\\d+)$'"
+
+# Every player row of every status-200 market page (later fetch of a url per crawl).
+PAGE_LINE_ROWS_CTE = """good_pages AS (
+  SELECT crawl_id, url, fetched_at, html FROM odds_pages WHERE http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at DESC) = 1
+), market_pages AS (
+  SELECT g.crawl_id, g.fetched_at, m.STAT,
+         TRY_CAST(regexp_extract(g.url, '[?&]page=([^&#]*)', 1) AS INTEGER) AS page,
+         regexp_extract_all(g.html, '(?s)<tr>(.*?)</tr>', 1) AS trs
+  FROM good_pages g JOIN markets m ON m.slug = regexp_extract(g.url, '[?&]subcategory=([^&#]*)', 1)
+), page_rows AS (
+  SELECT crawl_id, fetched_at, STAT, page, unnest(trs) AS tr,
+         unnest(generate_series(1, len(trs))) AS pos
+  FROM market_pages
+), cell_rows AS (
+  SELECT crawl_id, fetched_at, STAT, page, pos,
+         regexp_extract_all(tr, '(?s)<t[hd][^>]*>(.*?)</t[hd]>', 1) AS cells
+  FROM page_rows WHERE tr NOT LIKE '%<th>PLAYER</th>%'
+), line_rows AS (
+  SELECT crawl_id, fetched_at, STAT, page, pos, """ + _CELL_TEXT.format(c="cells[1]") + """ AS PLAYER,
+         """ + _ODDS_TEXT.format(c=_CELL_TEXT.format(c="cells[2]")) + """ AS o_txt,
+         """ + _ODDS_TEXT.format(c=_CELL_TEXT.format(c="cells[3]")) + """ AS u_txt
+  FROM cell_rows
+), parsed_lines AS (
+  SELECT crawl_id, fetched_at, STAT, page, pos, PLAYER,
+         CASE WHEN regexp_matches(o_txt, """ + _ODDS_RE.format(side="O") + """)
+              THEN CAST(regexp_extract(o_txt, """ + _ODDS_RE.format(side="O") + """, 1) AS DOUBLE) END AS LINE,
+         CASE WHEN regexp_matches(o_txt, """ + _ODDS_RE.format(side="O") + """)
+              THEN CAST(regexp_extract(o_txt, """ + _ODDS_RE.format(side="O") + """, 2) AS INTEGER) END AS OVER,
+         CASE WHEN regexp_matches(u_txt, """ + _ODDS_RE.format(side="U") + """)
+              THEN CAST(regexp_extract(u_txt, """ + _ODDS_RE.format(side="U") + """, 2) AS INTEGER) END AS UNDER
+  FROM line_rows
+)"""
+
+# Current lines with whole-market fallback to the latest stored save.
+LINES_WITH_FALLBACK_CTE = PAGE_LINE_ROWS_CTE + """, fresh AS (
+  SELECT STAT, PLAYER, LINE, OVER, UNDER, false AS IS_STALE FROM parsed_lines
+  WHERE crawl_id = (SELECT max(crawl_id) FROM odds_pages WHERE http_status = 200)
+  QUALIFY row_number() OVER (PARTITION BY STAT, PLAYER ORDER BY page DESC NULLS LAST, pos DESC) = 1
+), stale AS (
+  SELECT STAT, PLAYER, LINE, OVER, UNDER, true AS IS_STALE FROM (
+    SELECT DISTINCT s.STAT, s.PLAYER, s.LINE, s.OVER, s.UNDER FROM line_snapshots s
+    WHERE s.saved_at = (SELECT max(saved_at) FROM line_snapshots x WHERE x.STAT = s.STAT)
+      AND s.STAT IN (SELECT STAT FROM markets)
+      AND s.STAT NOT IN (SELECT STAT FROM fresh))
+  QUALIFY row_number() OVER (PARTITION BY STAT, PLAYER
+                             ORDER BY LINE NULLS LAST, OVER NULLS LAST, UNDER NULLS LAST) = 1
+), lines_with_fallback AS (
+  SELECT * FROM fresh UNION ALL SELECT * FROM stale
+)"""
+
+LINES_WITH_FALLBACK_SQL = f"WITH {LINES_WITH_FALLBACK_CTE} SELECT * FROM lines_with_fallback"
+
+PROP_LINES_CTE = LINES_WITH_FALLBACK_CTE + ", prop_lines AS (SELECT PLAYER, " + ", ".join(
+    f"max(CASE WHEN STAT = '{m}' THEN {f} END) AS {m}_{f}"
+    for m in schemas.MARKETS for f in ("LINE", "OVER", "UNDER")) + " FROM lines_with_fallback GROUP BY PLAYER)"
+
+PROP_LINES_SQL = f"WITH {PROP_LINES_CTE} SELECT * FROM prop_lines"
+
+# Each team's last listed game on the latest crawl's points pages.
+UPCOMING_MATCHUPS_CTE = """points_pages AS (
+  SELECT * FROM odds_pages
+  WHERE http_status = 200 AND regexp_extract(url, '[?&]subcategory=([^&#]*)', 1) = 'points'
+), points_crawl AS (
+  SELECT max(crawl_id) AS c FROM points_pages
+), crawl_day AS (
+  SELECT CAST(timezone('UTC', min(fetched_at)) AS DATE) AS as_of FROM odds_pages
+  WHERE crawl_id = (SELECT c FROM points_crawl)
+), points_fetches AS (
+  SELECT TRY_CAST(regexp_extract(url, '[?&]page=([^&#]*)', 1) AS INTEGER) AS page,
+         regexp_extract_all(html, '(?s)<div class="sportsbook-event-accordion__title-wrapper">(.*?)</div>', 1) AS t,
+         regexp_extract_all(html, '(?s)<span class="sportsbook-event-accordion__date">(.*?)</span>', 1) AS d
+  FROM points_pages WHERE crawl_id = (SELECT c FROM points_crawl)
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1
+), game_blocks AS (
+  SELECT page, i, t[i] AS title, upper(trim(d[i])) AS label FROM (
+    SELECT page, t, d, unnest(generate_series(1, least(len(t), len(d)))) AS i FROM points_fetches)
+), block_teams AS (
+  SELECT page, i, label,
+         regexp_extract(regexp_extract_all(title, 'src="([^"]*)"', 1)[1], '([^/]*)\\.png', 1) AS away,
+         regexp_extract(regexp_extract_all(title, 'src="([^"]*)"', 1)[2], '([^/]*)\\.png', 1) AS home,
+         regexp_extract(label, '(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[A-Z]*\\.?\\s+(\\d{1,2})', 1) AS mon,
+         regexp_extract(label, '(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[A-Z]*\\.?\\s+(\\d{1,2})', 2) AS dd
+  FROM game_blocks
+), block_dates AS (
+  SELECT page, i, away, home,
+         CASE WHEN label LIKE 'TODAY%' THEN (SELECT as_of FROM crawl_day)
+              WHEN label LIKE 'TOMORROW%' THEN (SELECT as_of FROM crawl_day) + 1
+              WHEN mon <> '' THEN (
+                SELECT CASE WHEN date_diff('day', x, as_of) > 180 THEN CAST(x + INTERVAL 1 YEAR AS DATE) ELSE x END
+                FROM (SELECT TRY_CAST(printf('%04d-%02d-%02d', year(as_of),
+                                             (strpos('JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC', mon) + 2) // 3,
+                                             TRY_CAST(dd AS INTEGER)) AS DATE) AS x, as_of FROM crawl_day))
+         END AS GAME_DATE
+  FROM block_teams
+), upcoming_matchups AS (
+  SELECT TEAM_ABBREVIATION, OPPONENT, GAME_DATE FROM (
+    SELECT page, i, away AS TEAM_ABBREVIATION, home AS OPPONENT, GAME_DATE FROM block_dates
+    UNION ALL
+    SELECT page, i, home, away, GAME_DATE FROM block_dates)
+  WHERE TEAM_ABBREVIATION IS NOT NULL AND TEAM_ABBREVIATION <> ''
+  QUALIFY row_number() OVER (PARTITION BY TEAM_ABBREVIATION ORDER BY page DESC NULLS LAST, i DESC) = 1
+)"""
+
+UPCOMING_MATCHUPS_SQL = f"WITH {UPCOMING_MATCHUPS_CTE} SELECT * FROM upcoming_matchups"
+
+LINE_IMPLIED_PROBABILITY_SQL = f"""WITH {LINES_WITH_FALLBACK_CTE}, p AS (
+  SELECT STAT, PLAYER, LINE,
+         CASE WHEN OVER >= 100 THEN 100.0 / (OVER + 100) WHEN OVER <= -100 THEN -OVER / (100.0 - OVER) END AS p_over,
+         CASE WHEN UNDER >= 100 THEN 100.0 / (UNDER + 100) WHEN UNDER <= -100 THEN -UNDER / (100.0 - UNDER) END AS p_under
+  FROM lines_with_fallback)
+SELECT STAT, PLAYER, LINE, p_over, p_under, p_over + p_under - 1 AS hold,
+       p_over / (p_over + p_under) AS fair_over FROM p"""

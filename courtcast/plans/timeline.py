@@ -34,3 +34,31 @@ def build_timeline(game_logs: DataFrame, eligible: DataFrame, prop_lines: DataFr
     future = future_rows(eligible, prop_lines, matchups)
     both = past.unionByName(future, allowMissingColumns=True)
     return both.select(*schemas.TIMELINE_COLUMNS)
+
+
+def _timeline_sql() -> str:
+    from courtcast.plans.landing import ELIGIBLE_PLAYERS_CTE, GAME_LOGS_CTE
+    from courtcast.plans.markets import PROP_LINES_CTE, UPCOMING_MATCHUPS_CTE
+    cols = ", ".join(schemas.TIMELINE_COLUMNS)
+    return f"""WITH {ELIGIBLE_PLAYERS_CTE}, {GAME_LOGS_CTE}, {PROP_LINES_CTE}, {UPCOMING_MATCHUPS_CTE},
+timeline AS (
+  SELECT {cols} FROM (
+    SELECT g.*, e.AGE, e.POSITION, 0 AS FUTURE_GAME
+    FROM game_logs g JOIN eligible_players e
+      ON g.PLAYER_ID = e.PLAYER_ID AND g.PLAYER_NAME = e.PLAYER_NAME
+     AND g.TEAM_ABBREVIATION = e.TEAM_ABBREVIATION)
+  UNION ALL
+  SELECT {", ".join(
+        c if c in ("PLAYER_NAME", "PLAYER_ID", "POSITION", "TEAM_ABBREVIATION") else
+        ("u.OPPONENT" if c == "OPPONENT" else "u.GAME_DATE" if c == "GAME_DATE" else
+         "1 AS PLAYOFFS" if c == "PLAYOFFS" else "1 AS FUTURE_GAME" if c == "FUTURE_GAME" else
+         f"NULL AS {c}")
+        for c in schemas.TIMELINE_COLUMNS).replace("TEAM_ABBREVIATION,", "e.TEAM_ABBREVIATION,", 1)}
+  FROM eligible_players e JOIN upcoming_matchups u ON u.TEAM_ABBREVIATION = e.TEAM_ABBREVIATION
+  WHERE e.PLAYER_NAME IN (SELECT PLAYER FROM prop_lines)
+)"""
+
+
+# Reference SQL (DuckDB): the timeline as a CTE chain and as a query.
+TIMELINE_CTE_SQL = _timeline_sql()
+TIMELINE_SQL = TIMELINE_CTE_SQL + " SELECT * FROM timeline"

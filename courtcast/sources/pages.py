@@ -41,19 +41,25 @@ def _cells(row_html: Column) -> Column:
     return F.transform(F.regexp_extract_all(row_html, F.lit(CELL), 1), X.cell_text)
 
 
+_BLOCKS_TYPE = "array<struct<block_no:int,AWAY:string,HOME:string,DATE_LABEL:string>>"
+_TABLES_TYPE = "array<struct<table_no:int,block_no:int,header:array<string>,rows:array<string>>>"
+
+
 def blocks_expr(html: Column) -> Column:
     """Array of game blocks: the n-th title wrapper paired with the n-th date label.
 
     Pairing stops at the shorter list. Each element is
-    struct(block_no, AWAY, HOME, DATE_LABEL).
+    struct(block_no, AWAY, HOME, DATE_LABEL). Lambdas only read their element, so
+    the page is scanned once per pattern however many blocks it has.
     """
     titles = F.regexp_extract_all(html, F.lit(_element_with_class(TITLE_CLASS)), 2)
     dates = F.regexp_extract_all(html, F.lit(_element_with_class(DATE_CLASS)), 2)
-    n = F.least(F.size(titles), F.size(dates))
+    pairs = F.filter(F.arrays_zip(titles.alias("t"), dates.alias("d")),
+                     lambda x: x["t"].isNotNull() & x["d"].isNotNull())
 
-    def block(i):
-        imgs = F.regexp_extract_all(F.get(titles, i), F.lit(IMG_SRC), 1)
-        label = F.trim(F.translate(X.decode_entities(X.strip_tags(F.get(dates, i))), X.NBSP, " "))
+    def block(x, i):
+        imgs = F.regexp_extract_all(x["t"], F.lit(IMG_SRC), 1)
+        label = F.trim(F.translate(X.decode_entities(X.strip_tags(x["d"])), X.NBSP, " "))
         return F.struct(
             (i + 1).cast("int").alias("block_no"),
             S.team_from_logo(F.get(imgs, 0)).alias("AWAY"),
@@ -61,8 +67,7 @@ def blocks_expr(html: Column) -> Column:
             label.alias("DATE_LABEL"),
         )
 
-    return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), block)).otherwise(
-        F.array().cast("array<struct<block_no:int,AWAY:string,HOME:string,DATE_LABEL:string>>"))
+    return F.transform(pairs, block).cast(_BLOCKS_TYPE)
 
 
 def tables_expr(html: Column) -> Column:
@@ -70,27 +75,34 @@ def tables_expr(html: Column) -> Column:
 
     ``block_no`` is the number of title wrappers before the table (null before the
     first), ``header`` the first row's cell texts and ``rows`` the HTML of the
-    remaining rows.
+    remaining rows. One left fold over the page split at each ``<table`` carries
+    the running count of title wrappers, so the page is scanned once.
     """
     pieces = F.split(html, TABLE_SPLIT)
-    wrappers = F.transform(
-        pieces, lambda p: F.size(F.regexp_extract_all(p, F.lit(_opening_tag_with_class(TITLE_CLASS)), 0)))
-    n_tables = F.size(pieces) - 1
-
-    def table(i):
-        body = F.regexp_extract(F.get(pieces, i), TABLE_BODY, 1)
-        rows = F.regexp_extract_all(body, F.lit(ROW), 1)
-        before = F.aggregate(F.slice(wrappers, 1, i), F.lit(0), lambda a, x: a + x)
+    wrapper = F.lit(_opening_tag_with_class(TITLE_CLASS))
+    start = F.struct(F.array().cast("array<struct<table_no:int,block_no:int,body:string>>").alias("tables"),
+                     F.lit(0).alias("wrappers"), F.lit(0).alias("index"))
+
+    def step(acc, piece):
+        table = F.struct(acc["index"].alias("table_no"),
+                         F.when(acc["wrappers"] > 0, acc["wrappers"]).alias("block_no"),
+                         F.regexp_extract(piece, TABLE_BODY, 1).alias("body"))
+        return F.struct(
+            F.when(acc["index"] > 0, F.array_append(acc["tables"], table)).otherwise(
+                acc["tables"]).alias("tables"),
+            (acc["wrappers"] + F.size(F.regexp_extract_all(piece, wrapper, 0))).alias("wrappers"),
+            (acc["index"] + 1).alias("index"))
+
+    found = F.aggregate(pieces, start, step)["tables"]
+
+    def shape(t):
+        rows = F.regexp_extract_all(t["body"], F.lit(ROW), 1)
         return F.struct(
-            i.cast("int").alias("table_no"),
-            F.when(before > 0, before).cast("int").alias("block_no"),
+            t["table_no"].alias("table_no"), t["block_no"].alias("block_no"),
             _cells(F.get(rows, 0)).alias("header"),
-            F.when(F.size(rows) > 1, F.slice(rows, 2, F.size(rows))).otherwise(
-                F.array().cast("array<string>")).alias("rows"),
-        )
+            F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0))).alias("rows"))
 
-    return F.when(n_tables > 0, F.transform(F.sequence(F.lit(1), n_tables), table)).otherwise(
-        F.array().cast("array<struct<table_no:int,block_no:int,header:array<string>,rows:array<string>>>"))
+    return F.coalesce(F.transform(found, shape), F.array()).cast(_TABLES_TYPE)
 
 
 def _named_cell(cells: Column, header: Column, name: str) -> Column:
@@ -106,21 +118,22 @@ def page_table_rows(pages: DataFrame, keep=("url", "fetched_at")) -> DataFrame:
     keep = list(keep)
     t = pages.select(*keep, F.explode(tables_expr(F.col("html"))).alias("t"),
                      blocks_expr(F.col("html")).alias("blocks"))
-    r = t.select(*keep, "t.table_no", "t.block_no", "t.header", "blocks",
+    r = t.select(*keep, "t.table_no", "t.block_no", "t.header",
+                 F.get(F.col("blocks"), F.col("t.block_no") - 1).alias("blk"),
                  F.posexplode("t.rows").alias("row_pos", "row_html"))
-    cells = _cells(F.col("row_html"))
-    blk = F.get(F.col("blocks"), F.col("block_no") - 1)
+    r = r.select(*keep, "table_no", "block_no", "header", "blk", "row_pos",
+                 _cells(F.col("row_html")).alias("cells"))
     return r.select(
         *keep,
         "table_no",
         (F.col("row_pos") + 1).cast("int").alias("row_no"),
         "block_no",
-        blk["AWAY"].alias("AWAY"),
-        blk["HOME"].alias("HOME"),
-        blk["DATE_LABEL"].alias("DATE_LABEL"),
-        _named_cell(cells, F.col("header"), "PLAYER").alias("PLAYER"),
-        _named_cell(cells, F.col("header"), "OVER").alias("OVER"),
-        _named_cell(cells, F.col("header"), "UNDER").alias("UNDER"),
+        F.col("blk.AWAY").alias("AWAY"),
+        F.col("blk.HOME").alias("HOME"),
+        F.col("blk.DATE_LABEL").alias("DATE_LABEL"),
+        _named_cell(F.col("cells"), F.col("header"), "PLAYER").alias("PLAYER"),
+        _named_cell(F.col("cells"), F.col("header"), "OVER").alias("OVER"),
+        _named_cell(F.col("cells"), F.col("header"), "UNDER").alias("UNDER"),
     )
 
 
@@ -138,22 +151,25 @@ def html_matchups(pages: DataFrame) -> DataFrame:
 
 def page_counts(pages: DataFrame) -> DataFrame:
     """Per page: games (title wrappers), tables, body rows and unreadable odds cells."""
-    tables = tables_expr(F.col("html"))
     n_games = F.size(F.regexp_extract_all(F.col("html"), F.lit(_opening_tag_with_class(TITLE_CLASS)), 0))
-
-    def bad(side: str, name: str):
-        def per_table(acc, tbl):
-            pos = F.array_position(tbl["header"], name).cast("int")
-            cells = F.transform(tbl["rows"], lambda r: F.get(_cells(r), pos - 1))
-            n_bad = F.size(F.filter(cells, lambda c: ~S.odds_cell_readable(c, side)))
-            return acc + n_bad
-        return F.aggregate(tables, F.lit(0), per_table)
-
-    return pages.select(
-        "*",
-        n_games.cast("int").alias("n_games"),
-        F.size(tables).cast("int").alias("n_tables"),
-        F.aggregate(tables, F.lit(0), lambda a, t: a + F.size(t["rows"])).cast("int").alias("n_rows"),
-        bad("O", "OVER").cast("int").alias("n_bad_over"),
-        bad("U", "UNDER").cast("int").alias("n_bad_under"),
-    )
+    parsed = pages.select("*", n_games.cast("int").alias("n_games"),
+                          tables_expr(F.col("html")).alias("_tables"))
+
+    def odds_cells(t, name):
+        pos = F.array_position(t["header"], name).cast("int")
+        return F.transform(t["rows"], lambda r: F.get(_cells(r), pos - 1))
+
+    per_table = F.transform(F.col("_tables"), lambda t: F.struct(
+        F.size(t["rows"]).alias("rows"),
+        F.size(F.filter(odds_cells(t, "OVER"), lambda c: ~S.odds_cell_readable(c, "O"))).alias("bad_o"),
+        F.size(F.filter(odds_cells(t, "UNDER"), lambda c: ~S.odds_cell_readable(c, "U"))).alias("bad_u")))
+    counted = parsed.select("*", per_table.alias("_counts"))
+
+    def total(field):
+        return F.aggregate(F.col("_counts"), F.lit(0), lambda a, c: a + c[field]).cast("int")
+
+    return counted.select(
+        *[c for c in pages.columns], "n_games",
+        F.size("_tables").cast("int").alias("n_tables"),
+        total("rows").alias("n_rows"), total("bad_o").alias("n_bad_over"),
+        total("bad_u").alias("n_bad_under"))
