@@ -203,3 +203,102 @@ def prediction_hit_rate(outcomes: DataFrame, predictions: DataFrame) -> DataFram
     g = counted.groupBy("STAT").agg(F.count(F.lit(1)).alias("n"),
                                     F.count(F.when(F.col("side") == F.col("OUTCOME"), 1)).alias("hits"))
     return g.withColumn("hit_rate", F.when(F.col("n") > 0, F.col("hits") / F.col("n")))
+
+
+# Reference SQL (DuckDB) for the audits.
+def _sql_with(*ctes: str) -> str:
+    return "WITH " + ", ".join(ctes)
+
+
+def _game_logs_cte() -> str:
+    from courtcast.plans.landing import GAME_LOGS_CTE
+    return GAME_LOGS_CTE
+
+
+def _eligible_cte() -> str:
+    from courtcast.plans.landing import ELIGIBLE_PLAYERS_CTE
+    return ELIGIBLE_PLAYERS_CTE
+
+
+PLAYER_SEASON_AVERAGES_SQL = _sql_with(_game_logs_cte()) + (
+    " SELECT PLAYER_ID, SEASON_ID, PLAYOFFS, count(*) AS games, "
+    + ", ".join(f"avg({s}) AS {s}_AVG" for s in schemas.STATS)
+    + " FROM game_logs GROUP BY PLAYER_ID, SEASON_ID, PLAYOFFS")
+
+FEED_LATENCY_SQL = """SELECT GAME_DATE, count(*) AS rows,
+  count(*) FILTER (WHERE epoch(ingested_at) > epoch(CAST(GAME_DATE AS TIMESTAMP)) + 86400 + 48 * 3600) AS late_rows,
+  max((epoch(ingested_at) - epoch(CAST(GAME_DATE AS TIMESTAMP))) / 3600.0) AS max_delay_hours
+FROM box_scores GROUP BY GAME_DATE"""
+
+BOX_SCORE_REVISIONS_SQL = """WITH v AS (SELECT DISTINCT * EXCLUDE (SEASON, SEASON_TYPE) FROM box_scores),
+firsts AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY PLAYER_ID, GAME_ID ORDER BY ingested_at) = 1),
+lasts AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY PLAYER_ID, GAME_ID ORDER BY ingested_at DESC) = 1),
+g AS (SELECT PLAYER_ID, GAME_ID, count(*) AS versions, min(ingested_at) AS first_ingested_at,
+             max(ingested_at) AS last_ingested_at FROM v GROUP BY PLAYER_ID, GAME_ID HAVING count(*) >= 2)
+SELECT g.*, list_sort(list_filter([""" + ", ".join(
+    f"CASE WHEN f.{s} IS DISTINCT FROM l.{s} THEN '{s}' END" for s in schemas.STATS) + """], lambda x: x IS NOT NULL)) AS changed
+FROM g JOIN firsts f USING (PLAYER_ID, GAME_ID) JOIN lasts l USING (PLAYER_ID, GAME_ID)"""
+
+BOX_SCORE_QUARANTINE_SQL = """WITH codes AS (SELECT DISTINCT abbreviation FROM teams WHERE abbreviation IS NOT NULL),
+b AS (SELECT DISTINCT * FROM box_scores),
+c AS (
+  SELECT *, starts_with(MATCHUP, TEAM_ABBREVIATION)
+            AND regexp_matches(substr(MATCHUP, length(TEAM_ABBREVIATION) + 1), '^( vs\\. | @ )([A-Za-z0-9]+)$') AS well,
+         regexp_extract(substr(MATCHUP, length(TEAM_ABBREVIATION) + 1), '^( vs\\. | @ )([A-Za-z0-9]+)$', 2) AS opp
+  FROM b)
+SELECT PLAYER_ID, GAME_ID, ingested_at, reason FROM (
+  SELECT PLAYER_ID, GAME_ID, ingested_at, 'bad_matchup' AS reason FROM c WHERE NOT well
+  UNION ALL
+  SELECT PLAYER_ID, GAME_ID, ingested_at, 'unknown_team' FROM c
+  WHERE TEAM_ABBREVIATION NOT IN (SELECT abbreviation FROM codes)
+     OR (well AND opp NOT IN (SELECT abbreviation FROM codes))
+  UNION ALL
+  SELECT PLAYER_ID, GAME_ID, ingested_at, 'partial' FROM c
+  WHERE MIN IS NOT NULL AND """ + " AND ".join(f"{s} IS NULL" for s in schemas.STATS if s != "MIN") + """
+  UNION ALL
+  SELECT PLAYER_ID, GAME_ID, ingested_at, 'made_over_attempts' FROM c
+  WHERE FGM > FGA OR FG3M > FG3A OR FTM > FTA OR FG3M > FGM
+  UNION ALL
+  SELECT PLAYER_ID, GAME_ID, ingested_at, 'sum_mismatch' FROM c
+  WHERE REB <> OREB + DREB OR PTS <> 2 * FGM + FG3M + FTM
+  UNION ALL
+  SELECT PLAYER_ID, GAME_ID, ingested_at, 'negative' FROM c
+  WHERE """ + " OR ".join(f"{s} < 0" for s in schemas.STATS if s != "PLUS_MINUS") + ")"
+
+OPPONENT_ID_LOOKUP_SQL = _sql_with(_game_logs_cte()) + (
+    " SELECT OPPONENT, any_value(OPPONENT_ID) AS OPPONENT_ID, count(*) AS rows"
+    " FROM game_logs GROUP BY OPPONENT")
+
+MULTI_POSITION_PLAYERS_SQL = _sql_with(_eligible_cte()) + """ SELECT PLAYER_ID,
+  min(PLAYER_NAME) AS PLAYER_NAME, list_sort(list(DISTINCT POSITION)) AS positions
+FROM eligible_players GROUP BY PLAYER_ID HAVING count(DISTINCT POSITION) >= 2"""
+
+TOTALS_RECONCILIATION_SQL = _sql_with(_game_logs_cte()) + """,
+s AS (SELECT DISTINCT PLAYER_ID, SEASON, POSITION, GP, MIN, PTS FROM player_totals),
+l AS (SELECT PLAYER_ID, substr(SEASON_ID, 1, 4) AS y, count(*) AS GP_LOGS,
+             sum(MIN) AS MIN_LOGS, sum(PTS) AS PTS_LOGS FROM game_logs GROUP BY ALL)
+SELECT s.PLAYER_ID, s.SEASON, s.POSITION, s.GP, coalesce(l.GP_LOGS, 0) AS GP_LOGS,
+       s.MIN, coalesce(l.MIN_LOGS, 0) AS MIN_LOGS, s.PTS, coalesce(l.PTS_LOGS, 0) AS PTS_LOGS
+FROM s LEFT JOIN l ON l.PLAYER_ID = s.PLAYER_ID AND l.y = CAST(s.SEASON AS VARCHAR)"""
+
+PLAYER_TEAM_SPELLS_SQL = _sql_with(_game_logs_cte()) + """,
+m AS (SELECT PLAYER_ID, SEASON_ID, GAME_DATE, GAME_ID, TEAM_ABBREVIATION,
+             CASE WHEN lag(TEAM_ABBREVIATION) OVER w IS DISTINCT FROM TEAM_ABBREVIATION
+                  OR lag(TEAM_ABBREVIATION) OVER w IS NULL THEN 1 ELSE 0 END AS new_spell
+      FROM game_logs WINDOW w AS (PARTITION BY PLAYER_ID, SEASON_ID ORDER BY GAME_DATE, GAME_ID)),
+n AS (SELECT *, CAST(sum(new_spell) OVER (PARTITION BY PLAYER_ID, SEASON_ID ORDER BY GAME_DATE, GAME_ID
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell_no FROM m)
+SELECT PLAYER_ID, SEASON_ID, spell_no, any_value(TEAM_ABBREVIATION) AS TEAM_ABBREVIATION,
+       min(GAME_DATE) AS first_game, max(GAME_DATE) AS last_game, count(*) AS games
+FROM n GROUP BY PLAYER_ID, SEASON_ID, spell_no"""
+
+
+def _unmatched_sql() -> str:
+    from courtcast.plans.markets import PROP_LINES_CTE
+    n = " + ".join(f"CAST({m}_LINE IS NOT NULL AS INTEGER)" for m in schemas.MARKETS)
+    return (f"WITH {PROP_LINES_CTE}, {_eligible_cte()} SELECT PLAYER, CAST({n} AS INTEGER) AS markets "
+            "FROM prop_lines WHERE PLAYER NOT IN (SELECT PLAYER_NAME FROM eligible_players "
+            "WHERE PLAYER_NAME IS NOT NULL)")
+
+
+UNMATCHED_LINE_PLAYERS_SQL = _unmatched_sql()

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from courtcast import schemas
 from courtcast.operators import ridge
-from courtcast.operators import windows as W
 from courtcast.plans import audits, markets, models, reports
 from courtcast.plans.pipeline import Pipeline
 from courtcast.sources import pages as P
@@ -164,49 +163,6 @@ def stat_quantiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stat_quantiles_by_position(Pipeline(spark, data_dir).timeline)
 
 
-# ---------------------------------------------------------------- series features
-
-_KEY = schemas.SERIES_KEY
-
-
-def _series(spark, data_dir, cols) -> DataFrame:
-    return Pipeline(spark, data_dir).timeline.select(*_KEY, *cols)
-
-
-def game_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir, [W.game_number().cast("int").alias("GAME_NUMBER")])
-
-
-def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir, [W.running_sum(s).alias(f"{s}_CUMSUM") for s in schemas.STATS])
-
-
-def running_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = []
-    for s in schemas.STATS:
-        cols += [W.running_mean_inclusive(s).alias(f"{s}_AVG"), W.mean_prior(s).alias(f"{s}_AVG_PRIOR")]
-    return _series(spark, data_dir, cols)
-
-
-def recent_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir, [W.recent_mean(s).alias(f"{s}_RECENT") for s in schemas.STATS])
-
-
-def recent_mean_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir,
-                   [W.recent_mean_gaussian(s).alias(f"{s}_RECENT_G") for s in schemas.STATS])
-
-
-def prev_vs_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir,
-                   [W.prev_vs_opponent(s).alias(f"{s}_PREV_VS_OPP") for s in schemas.STATS])
-
-
-def prev3_vs_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir,
-                   [W.prev3_vs_opponent(s).alias(f"{s}_PREV3_VS_OPP") for s in schemas.STATS])
-
-
 # ---------------------------------------------------------------- models
 
 
@@ -245,7 +201,7 @@ def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     stored = p.model_table
     scored = ridge.score(p.features, stored, p.spec)
-    return scored.select(*_KEY, *[f"{t}_PREDICT" for t in schemas.TARGETS])
+    return scored.select(*schemas.SERIES_KEY, *[f"{t}_PREDICT" for t in schemas.TARGETS])
 
 
 def model_r2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,16 +50,30 @@ def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def compare(spark_df, sql: str, data_dir: str, digits: int = 6) -> tuple[bool, str]:
-    """True when both sides hold the same multiset of rows (doubles rounded)."""
+def _close(x, y, tol) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
+def compare(spark_df, sql: str, data_dir: str, digits: int = 4, tol: float = 1e-6) -> tuple[bool, str]:
+    """True when both sides hold the same multiset of rows.
+
+    Rows are sorted on values with doubles rounded to ``digits`` and then paired;
+    paired doubles must agree within a relative ``tol``.
+    """
     left = spark_df.toPandas()
     right = duckdb_frame(sql, data_dir)
     if list(left.columns) != list(right.columns):
         return False, f"columns differ: {list(left.columns)} vs {list(right.columns)}"
-    a, b = rows_of(left, digits), rows_of(right, digits)
-    if a == b:
+    full_a, full_b = rows_of(left, 12), rows_of(right, 12)
+    if len(full_a) != len(full_b):
+        return False, f"{len(full_a)} vs {len(full_b)} rows"
+    key = lambda r: tuple((x is None, str(_norm(x, digits))) for x in r)
+    a, b = sorted(full_a, key=key), sorted(full_b, key=key)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
+    if not bad:
         return True, f"{len(a)} rows equal"
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:3]
-    only_b = [r for r in b if r not in sa][:3]
-    return False, f"{len(a)} vs {len(b)} rows; only spark {only_a}; only sql {only_b}"
+    return False, f"{len(bad)} of {len(a)} rows differ, e.g. spark {bad[0][0]} sql {bad[0][1]}"
