@@ -87,14 +87,9 @@ def latest_saves(line_snapshots: DataFrame) -> DataFrame:
         *LINE_COLUMNS, "saved_at").distinct()
 
 
-def build_lines_with_fallback(pages: DataFrame, markets: DataFrame,
-                              line_snapshots: DataFrame) -> DataFrame:
-    """Current lines per market and player.
-
-    A market with rows in the latest crawl uses them; a market without takes its
-    latest stored save whole, flagged ``IS_STALE``. Markets are never mixed.
-    """
-    fresh = fresh_lines(pages, markets).select(*LINE_COLUMNS).withColumn("IS_STALE", F.lit(False))
+def combine_with_fallback(fresh: DataFrame, markets: DataFrame, line_snapshots: DataFrame) -> DataFrame:
+    """Fresh lines, plus the latest stored save of every market with no fresh rows."""
+    fresh = fresh.select(*LINE_COLUMNS).withColumn("IS_STALE", F.lit(False))
     stored = latest_saves(line_snapshots).join(
         fixed_dimension(markets.select("STAT")), "STAT", "left_semi")
     posted = fresh.select("STAT").distinct()
@@ -105,6 +100,16 @@ def build_lines_with_fallback(pages: DataFrame, markets: DataFrame,
     return fresh.unionByName(stale.select(*LINE_COLUMNS).withColumn("IS_STALE", F.lit(True)))
 
 
+def build_lines_with_fallback(pages: DataFrame, markets: DataFrame,
+                              line_snapshots: DataFrame) -> DataFrame:
+    """Current lines per market and player.
+
+    A market with rows in the latest crawl uses them; a market without takes its
+    latest stored save whole, flagged ``IS_STALE``. Markets are never mixed.
+    """
+    return combine_with_fallback(fresh_lines(pages, markets), markets, line_snapshots)
+
+
 def spread_markets(lines: DataFrame, markets=schemas.MARKETS) -> DataFrame:
     """One wide row per player: <m>_LINE, <m>_OVER, <m>_UNDER for each market."""
     aggs = []
@@ -120,33 +125,46 @@ def build_prop_lines(lines_with_fallback: DataFrame) -> DataFrame:
     return spread_markets(lines_with_fallback)
 
 
+def points_blocks(pages: DataFrame, subcategory: str = "points") -> DataFrame:
+    """Game blocks of status-200 pages of one market, later fetch of a url per crawl."""
+    pts = with_page_keys(pages).where(
+        (F.col("http_status") == 200) & (F.col("subcategory") == subcategory))
+    latest = pts.groupBy("crawl_id", "url").agg(F.max("fetched_at").alias("fetched_at"))
+    fetches = pts.join(latest, ["crawl_id", "url", "fetched_at"], "left_semi")
+    return fetches.select("crawl_id", "url", "fetched_at", "page",
+                          F.inline(P.blocks_expr(F.col("html"))))
+
+
+def matchups_from_blocks(blocks: DataFrame, as_of) -> DataFrame:
+    """Both sides of each listed game; a team listed twice keeps its last block."""
+    dated = blocks.withColumn("GAME_DATE", S.resolve_game_date(F.col("DATE_LABEL"), as_of))
+    sides = dated.select(
+        "page", "block_no", "GAME_DATE",
+        F.inline(F.array(
+            F.struct(F.col("AWAY").alias("TEAM_ABBREVIATION"), F.col("HOME").alias("OPPONENT")),
+            F.struct(F.col("HOME").alias("TEAM_ABBREVIATION"), F.col("AWAY").alias("OPPONENT")))))
+    sides = sides.where(F.col("TEAM_ABBREVIATION").isNotNull() & (F.col("TEAM_ABBREVIATION") != ""))
+    last = latest_version(sides, ["TEAM_ABBREVIATION"],
+                          [F.col("page").desc_nulls_last(), F.col("block_no").desc()])
+    return last.select("TEAM_ABBREVIATION", "OPPONENT", "GAME_DATE")
+
+
 def build_upcoming_matchups(pages: DataFrame, spark: SparkSession,
                             subcategory: str = "points") -> DataFrame:
     """Opponent and date of each team's next listed game from the latest crawl.
 
     Each game gives a row for both teams; a team listed more than once keeps the
-    block latest in (page, position) order.
+    block latest in (page, position) order. Dates resolve against the UTC day of
+    the crawl's earliest fetch.
     """
     tz = session_time_zone(spark)
     pts = with_page_keys(pages).where(
         (F.col("http_status") == 200) & (F.col("subcategory") == subcategory))
-    current = latest_crawl(pts)
     crawl_id = pts.select(F.max("crawl_id")).scalar()
     as_of = pages.where(F.col("crawl_id") == crawl_id).select(
         S.utc_date(F.min("fetched_at"), tz)).scalar()
-    latest = current.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    fetches = current.join(latest, ["url", "fetched_at"], "left_semi")
-    blocks = fetches.select("page", F.inline(P.blocks_expr(F.col("html"))))
-    dated = blocks.withColumn("GAME_DATE", S.resolve_game_date(F.col("DATE_LABEL"), as_of))
-    sides = dated.select(
-        "page", "block_no", "GAME_DATE",
-        F.inline(F.array(
-            F.struct(F.col("AWAY").alias("TEAM_ABBREVIATION"), F.col("HOME").alias("OPPONENT")),
-            F.struct(F.col("HOME").alias("TEAM_ABBREVIATION"), F.col("AWAY").alias("OPPONENT")))))
-    sides = sides.where(F.col("TEAM_ABBREVIATION").isNotNull())
-    last = latest_version(sides, ["TEAM_ABBREVIATION"],
-                          [F.col("page").desc_nulls_last(), F.col("block_no").desc()])
-    return last.select("TEAM_ABBREVIATION", "OPPONENT", "GAME_DATE")
+    blocks = points_blocks(pages.where(F.col("crawl_id") == crawl_id), subcategory)
+    return matchups_from_blocks(blocks, as_of)
 
 
 def build_line_history(pages: DataFrame, markets: DataFrame, spark: SparkSession) -> DataFrame:

@@ -78,3 +78,26 @@ def model_r2(predictions: DataFrame, models: DataFrame) -> DataFrame:
     out = g.join(models.select("POSITION", "target"), ["POSITION", "target"], "left_semi")
     return out.select("POSITION", "target", "n",
                       F.when(F.col("var") > 0, 1 - F.col("mse") / F.col("var")).alias("r2"))
+
+
+def _one_hot_levels_sql() -> str:
+    from courtcast.plans.timeline import TIMELINE_CTE_SQL
+    parts = " UNION ".join(
+        f"SELECT DISTINCT POSITION, '{c}' AS \"column\", CAST({c} AS VARCHAR) AS level FROM timeline "
+        f"WHERE FUTURE_GAME = 0 AND {c} IS NOT NULL" for c in schemas.CATEGORICALS)
+    return (TIMELINE_CTE_SQL + f" SELECT POSITION, \"column\", level, CAST(row_number() OVER "
+            f"(PARTITION BY POSITION, \"column\" ORDER BY level) - 1 AS INTEGER) AS level_index "
+            f"FROM ({parts})")
+
+
+def _impute_means_sql() -> str:
+    from courtcast.plans.series import FEATURES_CTE_SQL
+    parts = " UNION ALL ".join(
+        f"SELECT POSITION, '{f}' AS feature, avg({f}) AS mean, count({f}) AS n FROM features "
+        f"WHERE FUTURE_GAME = 0 GROUP BY POSITION" for f in schemas.window_feature_names())
+    return FEATURES_CTE_SQL + " " + parts
+
+
+# Reference SQL (DuckDB): sorted category levels and per-position feature means.
+ONE_HOT_LEVELS_SQL = _one_hot_levels_sql()
+IMPUTE_MEANS_SQL = _impute_means_sql()

@@ -250,3 +250,66 @@ def current_season_range(spark: SparkSession, data_dir: str, as_of=None) -> Data
     p = Pipeline(spark, data_dir)
     stop = F.lit(as_of).cast("date") if as_of is not None else p.as_of
     return reports.current_season_range(p.season_cutoffs, stop)
+
+
+# ---------------------------------------------------------------- stateful jobs
+# Each call works in a fresh folder under the session's checkpoint folder; pass a
+# stable folder to the underlying functions to resume an earlier run.
+
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    from courtcast.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def game_logs_upsert(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Stored game logs built to a cutoff, then merged with later arrivals slice by slice."""
+    from courtcast.plans import upserts
+    p = Pipeline(spark, data_dir)
+    return upserts.run_upsert(spark, p.landed.box_scores, p.landed.teams,
+                              _fresh(spark, "game_logs_upsert"), cutoff)
+
+
+def game_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game logs maintained from the box-score feed read as a stream."""
+    from courtcast.streaming import feeds
+    p = Pipeline(spark, data_dir)
+    return feeds.run_game_logs_stream(spark, f"{data_dir}/box_scores.parquet", p.landed.teams,
+                                      _fresh(spark, "game_logs_stream"))
+
+
+def running_form_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-to-date games and averages per player from the box-score stream."""
+    from courtcast.streaming import feeds
+    return feeds.run_running_form_stream(spark, f"{data_dir}/box_scores.parquet",
+                                         _fresh(spark, "running_form_stream"))
+
+
+def odds_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines maintained from page fetches read as a stream."""
+    from courtcast.streaming import feeds
+    p = Pipeline(spark, data_dir)
+    state = feeds.run_odds_pages_stream(spark, f"{data_dir}/odds_pages.parquet",
+                                        _fresh(spark, "odds_pages_stream"), p.landed.markets)
+    return feeds.lines_from_state(state, p.landed.markets, p.landed.line_snapshots)
+
+
+def best_bet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-bet report kept current from the box-score and page-fetch streams."""
+    from courtcast.streaming import report
+    return report.run_best_bet_stream(spark, data_dir, _fresh(spark, "best_bet_stream"))
+
+
+def market_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored line snapshot after replacing the freshly posted markets."""
+    from courtcast.plans import refresh
+    p = Pipeline(spark, data_dir)
+    return refresh.write_market_snapshot(spark, p.landed.odds_pages, p.landed.markets,
+                                         p.landed.line_snapshots,
+                                         _fresh(spark, "market_snapshot"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage from landed files to the best-bet report, written and resumable."""
+    from courtcast.plans import refresh
+    return refresh.full_refresh(spark, data_dir, _fresh(spark, "refresh"))

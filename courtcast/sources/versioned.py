@@ -1,0 +1,180 @@
+"""A stored table replaced partition by partition with atomic, idempotent commits.
+
+Used by the jobs that maintain state between runs (game-log upserts, stream
+sinks, refresh stages). Each commit writes only the partitions it changes into
+a new version folder, then records a commit entry naming, for every partition,
+the folder that holds its current rows. Readers follow the latest complete
+entry, so a run stopped mid-write leaves the previous version intact, and a
+restart simply redoes the unfinished commit. A commit may carry a token (a
+slice or micro-batch id); a token already committed is skipped.
+
+Files are written and listed through Spark and the Hadoop file system of the
+path, so the root may be any shared folder the cluster can reach.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("token", T.StringType()),
+    T.StructField("manifest", T.StringType()),
+])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def write_marker(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a one-row JSON record with Spark's commit protocol (appears whole or not at all)."""
+    spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "record string").coalesce(1).write.mode(
+        "overwrite").text(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    rows = spark.read.text(path).collect()
+    return json.loads(rows[0][0]) if rows else None
+
+
+class VersionedTable:
+    """A table under ``root`` whose partitions (by ``partition_cols``) are replaced atomically."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_cols: list[str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_cols = list(partition_cols or [])
+
+    # ------------------------------------------------------------ log
+    def _log_dir(self, version: int) -> str:
+        return f"{self.root}/_log/{version:010d}"
+
+    def _entries(self) -> list[dict]:
+        out = []
+        for name in list_children(self.spark, f"{self.root}/_log"):
+            rec = read_marker(self.spark, f"{self.root}/_log/{name}")
+            if rec is not None:
+                out.append(rec)
+        return sorted(out, key=lambda r: r["version"])
+
+    def latest(self) -> dict | None:
+        entries = self._entries()
+        return entries[-1] if entries else None
+
+    def tokens(self) -> set[str]:
+        return {e["token"] for e in self._entries() if e.get("token")}
+
+    def exists(self) -> bool:
+        return self.latest() is not None
+
+    # ------------------------------------------------------------ read
+    def read(self) -> DataFrame:
+        """Current rows; an empty frame with the schema when nothing is committed."""
+        entry = self.latest()
+        if entry is None or not entry["manifest"]:
+            return self.spark.createDataFrame([], self.schema)
+        by_version: dict[str, list[str]] = {}
+        for part, folder in sorted(entry["manifest"].items()):
+            by_version.setdefault(folder, []).append(part)
+        frames = []
+        data_cols = [f for f in self.schema.fields if f.name not in self.partition_cols]
+        for folder, parts in sorted(by_version.items()):
+            base = f"{self.root}/data/{folder}"
+            if self.partition_cols:
+                paths = [f"{base}/{p}" for p in parts]
+                df = self.spark.read.schema(T.StructType(data_cols)).option("basePath", base).parquet(*paths)
+                for c in self.partition_cols:
+                    typ = self.schema[c].dataType
+                    df = df.withColumn(c, F.col(c).cast(typ))
+            else:
+                df = self.spark.read.schema(self.schema).parquet(base)
+            frames.append(df.select(*self.schema.fieldNames()))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def read_partitions(self, parts: list[str]) -> DataFrame:
+        """Current rows of the named partitions only (partition path strings)."""
+        entry = self.latest()
+        keep = set(parts)
+        if entry is None:
+            return self.spark.createDataFrame([], self.schema)
+        sub = {p: v for p, v in entry["manifest"].items() if p in keep}
+        if not sub:
+            return self.spark.createDataFrame([], self.schema)
+        view = VersionedTable(self.spark, self.root, self.schema, self.partition_cols)
+        view.latest = lambda: {"manifest": sub}
+        return view.read()
+
+    # ------------------------------------------------------------ write
+    def partition_path(self, values: dict) -> str:
+        return "/".join(f"{c}={values[c]}" for c in self.partition_cols) if self.partition_cols else "all"
+
+    def commit(self, df: DataFrame, replaces: list[str] | None = None, token: str | None = None,
+               replace_all: bool = False) -> bool:
+        """Write ``df`` as the new content of the partitions it holds and of ``replaces``.
+
+        Partitions named in ``replaces`` but absent from ``df`` become empty.
+        ``replace_all`` drops every partition not in ``df``. Returns False when
+        ``token`` was already committed.
+        """
+        prev = self.latest()
+        if token is not None and prev is not None and token in self.tokens():
+            return False
+        version = (prev["version"] + 1) if prev else 1
+        folder = f"{version:010d}"
+        base = f"{self.root}/data/{folder}"
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_cols:
+            writer.partitionBy(*self.partition_cols).parquet(base)
+            written = [self.partition_path(dict(zip(self.partition_cols, d))) for d in
+                       self._written_partitions(base)]
+        else:
+            writer.parquet(base)
+            written = ["all"]
+        manifest = {} if (prev is None or replace_all) else dict(prev["manifest"])
+        for p in replaces or []:
+            manifest.pop(p, None)
+        for p in written:
+            manifest[p] = folder
+        write_marker(self.spark, self._log_dir(version),
+                     {"version": version, "token": token, "manifest": manifest})
+        return True
+
+    def _written_partitions(self, base: str) -> list[tuple]:
+        """Partition values present under a freshly written folder (from its directory names)."""
+        out = [()]
+        for c in self.partition_cols:
+            nxt = []
+            for prefix in out:
+                sub = "/".join(f"{k}={v}" for k, v in zip(self.partition_cols, prefix))
+                folder = f"{base}/{sub}" if sub else base
+                for name in list_children(self.spark, folder):
+                    if name.startswith(f"{c}="):
+                        nxt.append(prefix + (name[len(c) + 1:],))
+            out = nxt
+        return out
