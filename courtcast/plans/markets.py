@@ -350,3 +350,80 @@ LINE_IMPLIED_PROBABILITY_SQL = f"""WITH {LINES_WITH_FALLBACK_CTE}, p AS (
   FROM lines_with_fallback)
 SELECT STAT, PLAYER, LINE, p_over, p_under, p_over + p_under - 1 AS hold,
        p_over / (p_over + p_under) AS fair_over FROM p"""
+
+MARKET_SNAPSHOT_WRITE_SQL = f"""WITH {PAGE_LINE_ROWS_CTE}, cur AS (
+  SELECT * FROM parsed_lines WHERE crawl_id = (SELECT max(crawl_id) FROM odds_pages WHERE http_status = 200)
+), fresh AS (
+  SELECT STAT, PLAYER, LINE, OVER, UNDER FROM cur
+  QUALIFY row_number() OVER (PARTITION BY STAT, PLAYER ORDER BY page DESC NULLS LAST, pos DESC) = 1
+), stamps AS (SELECT STAT, max(fetched_at) AS saved_at FROM market_pages
+              WHERE crawl_id = (SELECT max(crawl_id) FROM odds_pages WHERE http_status = 200) GROUP BY STAT)
+SELECT f.STAT, f.PLAYER, f.LINE, f.OVER, f.UNDER, s.saved_at FROM fresh f JOIN stamps s USING (STAT)
+UNION ALL
+SELECT DISTINCT l.STAT, l.PLAYER, l.LINE, l.OVER, l.UNDER, l.saved_at FROM line_snapshots l
+WHERE l.saved_at = (SELECT max(saved_at) FROM line_snapshots x WHERE x.STAT = l.STAT)
+  AND l.STAT IN (SELECT STAT FROM markets) AND l.STAT NOT IN (SELECT STAT FROM fresh)"""
+
+# Player rows with their game block: the page is cut at each title wrapper, and a
+# row belongs to the block whose wrapper precedes it.
+LINE_HISTORY_CTE = """hist_pages AS (
+  SELECT crawl_id, url, fetched_at, html FROM odds_pages WHERE http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at DESC) = 1
+), hist_market_pages AS (
+  SELECT h.crawl_id, h.fetched_at, m.STAT,
+         TRY_CAST(regexp_extract(h.url, '[?&]page=([^&#]*)', 1) AS INTEGER) AS page,
+         string_split_regex(h.html, '<div class="sportsbook-event-accordion__title-wrapper">') AS pieces,
+         regexp_extract_all(h.html, '(?s)<div class="sportsbook-event-accordion__title-wrapper">(.*?)</div>', 1) AS t,
+         regexp_extract_all(h.html, '(?s)<span class="sportsbook-event-accordion__date">(.*?)</span>', 1) AS d
+  FROM hist_pages h JOIN markets m ON m.slug = regexp_extract(h.url, '[?&]subcategory=([^&#]*)', 1)
+), hist_blocks AS (
+  SELECT crawl_id, fetched_at, STAT, page, CAST(k - 1 AS INTEGER) AS block_no,
+         regexp_extract_all(pieces[k], '(?s)<tr>(.*?)</tr>', 1) AS trs,
+         CASE WHEN k - 1 <= least(len(t), len(d)) THEN t[k - 1] END AS title,
+         CASE WHEN k - 1 <= least(len(t), len(d)) THEN d[k - 1] END AS label
+  FROM (SELECT *, unnest(generate_series(2, len(pieces))) AS k FROM hist_market_pages WHERE len(pieces) >= 2)
+), hist_rows AS (
+  SELECT crawl_id, fetched_at, STAT, page, block_no, title, label, j,
+         regexp_extract_all(trs[j], '(?s)<t[hd][^>]*>(.*?)</t[hd]>', 1) AS cells
+  FROM (SELECT *, unnest(generate_series(1, len(trs))) AS j FROM hist_blocks WHERE len(trs) >= 1)
+  WHERE trs[j] NOT LIKE '%<th>PLAYER</th>%'
+), hist_text AS (
+  SELECT crawl_id, fetched_at, STAT, page, block_no, j, upper(trim(label)) AS label,
+         nullif(regexp_extract(regexp_extract_all(title, 'src="([^"]*)"', 1)[1], '([^/]*)\\.png', 1), '') AS AWAY,
+         nullif(regexp_extract(regexp_extract_all(title, 'src="([^"]*)"', 1)[2], '([^/]*)\\.png', 1), '') AS HOME,
+         """ + _CELL_TEXT.format(c="cells[1]") + """ AS PLAYER,
+         """ + _ODDS_TEXT.format(c=_CELL_TEXT.format(c="cells[2]")) + """ AS o_txt,
+         """ + _ODDS_TEXT.format(c=_CELL_TEXT.format(c="cells[3]")) + """ AS u_txt
+  FROM hist_rows
+), hist_last AS (
+  SELECT * FROM hist_text
+  QUALIFY row_number() OVER (PARTITION BY crawl_id, STAT, PLAYER ORDER BY page DESC NULLS LAST, block_no DESC, j DESC) = 1
+), crawl_days AS (
+  SELECT crawl_id, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS as_of FROM odds_pages GROUP BY crawl_id
+), line_history AS (
+  SELECT h.crawl_id, h.fetched_at, h.STAT, h.PLAYER,
+         CASE WHEN regexp_matches(o_txt, """ + _ODDS_RE.format(side="O") + """)
+              THEN CAST(regexp_extract(o_txt, """ + _ODDS_RE.format(side="O") + """, 1) AS DOUBLE) END AS LINE,
+         CASE WHEN regexp_matches(o_txt, """ + _ODDS_RE.format(side="O") + """)
+              THEN CAST(regexp_extract(o_txt, """ + _ODDS_RE.format(side="O") + """, 2) AS INTEGER) END AS OVER,
+         CASE WHEN regexp_matches(u_txt, """ + _ODDS_RE.format(side="U") + """)
+              THEN CAST(regexp_extract(u_txt, """ + _ODDS_RE.format(side="U") + """, 2) AS INTEGER) END AS UNDER,
+         AWAY, HOME,
+         CASE WHEN label LIKE 'TODAY%' THEN c.as_of
+              WHEN label LIKE 'TOMORROW%' THEN c.as_of + 1
+              ELSE (SELECT CASE WHEN date_diff('day', x, c.as_of) > 180 THEN CAST(x + INTERVAL 1 YEAR AS DATE) ELSE x END
+                    FROM (SELECT TRY_CAST(printf('%04d-%02d-%02d', year(c.as_of),
+                           (strpos('JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC',
+                              regexp_extract(label, '(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[A-Z]*\\.?\\s+(\\d{1,2})', 1)) + 2) // 3,
+                           TRY_CAST(regexp_extract(label, '(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[A-Z]*\\.?\\s+(\\d{1,2})', 2) AS INTEGER)) AS DATE) AS x))
+         END AS GAME_DATE
+  FROM hist_last h JOIN crawl_days c USING (crawl_id)
+)"""
+
+LINE_HISTORY_SQL = f"WITH {LINE_HISTORY_CTE} SELECT * FROM line_history"
+
+LINE_MOVEMENT_SQL = f"""WITH {LINE_HISTORY_CTE}
+SELECT STAT, PLAYER, GAME_DATE, AWAY, HOME, min(crawl_id) AS first_crawl_id, max(crawl_id) AS last_crawl_id,
+       count(*) AS n_crawls, arg_min_null(LINE, crawl_id) AS first_line, arg_max_null(LINE, crawl_id) AS last_line,
+       arg_max_null(LINE, crawl_id) - arg_min_null(LINE, crawl_id) AS change
+FROM line_history GROUP BY STAT, PLAYER, GAME_DATE, AWAY, HOME"""

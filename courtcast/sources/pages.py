@@ -173,3 +173,40 @@ def page_counts(pages: DataFrame) -> DataFrame:
         F.size("_tables").cast("int").alias("n_tables"),
         total("rows").alias("n_rows"), total("bad_o").alias("n_bad_over"),
         total("bad_u").alias("n_bad_under"))
+
+
+# Reference SQL (DuckDB). It splits pages on "<table" and "<tr>" and assumes the
+# PLAYER | OVER | UNDER column order, sharing no code with the expressions above.
+_TEXT = ("trim(regexp_replace(replace(replace(replace(replace(replace("
+         "regexp_replace({c}, '<[^>]*>', '', 'g'), '&nbsp;', ' '), '&#39;', ''''), "
+         "'&quot;', '\"'), '&amp;', '&'), chr(160), ' '), '\\s+', ' ', 'g'))")
+
+HTML_TABLE_ROWS_SQL = """WITH pieces AS (
+  SELECT url, fetched_at, string_split_regex(html, '<table') AS p FROM odds_pages
+), tables AS (
+  SELECT url, fetched_at, CAST(i - 1 AS INTEGER) AS table_no,
+         regexp_extract_all(split_part(p[i], '</table>', 1), '(?s)<tr>(.*?)</tr>', 1) AS trs
+  FROM (SELECT url, fetched_at, p, unnest(generate_series(2, len(p))) AS i FROM pieces WHERE len(p) >= 2)
+), body AS (
+  SELECT url, fetched_at, table_no, CAST(j - 1 AS INTEGER) AS row_no,
+         regexp_extract_all(trs[j], '(?s)<t[hd][^>]*>(.*?)</t[hd]>', 1) AS cells
+  FROM (SELECT *, unnest(generate_series(2, len(trs))) AS j FROM tables WHERE len(trs) >= 2)
+)
+SELECT url, fetched_at, table_no, row_no, """ + ", ".join(
+    _TEXT.format(c=f"cells[{k}]") + f" AS {n}" for k, n in ((1, "PLAYER"), (2, "OVER"), (3, "UNDER"))) + """
+FROM body"""
+
+HTML_MATCHUPS_SQL = """WITH b AS (
+  SELECT url, fetched_at,
+         regexp_extract_all(html, '(?s)<div class="sportsbook-event-accordion__title-wrapper">(.*?)</div>', 1) AS t,
+         regexp_extract_all(html, '(?s)<span class="sportsbook-event-accordion__date">(.*?)</span>', 1) AS d
+  FROM odds_pages
+), n AS (
+  SELECT url, fetched_at, t, d, unnest(generate_series(1, least(len(t), len(d)))) AS i FROM b
+  WHERE least(len(t), len(d)) > 0
+)
+SELECT url, fetched_at, CAST(i AS INTEGER) AS block_no,
+       nullif(regexp_extract(regexp_extract_all(t[i], 'src="([^"]*)"', 1)[1], '([^/]*)\\.png', 1), '') AS AWAY,
+       nullif(regexp_extract(regexp_extract_all(t[i], 'src="([^"]*)"', 1)[2], '([^/]*)\\.png', 1), '') AS HOME,
+       trim(d[i]) AS DATE_LABEL
+FROM n"""
