@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,11 +148,13 @@ def group_means(train: DataFrame, spec: RidgeSpec) -> DataFrame:
 
 def category_levels(train: DataFrame, spec: RidgeSpec) -> DataFrame:
     """(group, column, level, level_index, rows): sorted distinct non-null levels."""
+    if not spec.categoricals:
+        return train.sparkSession.createDataFrame(
+            [], f"{spec.group} string, column string, level string, rows long, level_index int")
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level"))
                       for c in spec.categoricals])
     exploded = train.select(spec.group, F.inline(pairs)).where(F.col("level").isNotNull())
     counted = exploded.groupBy(spec.group, "column", "level").agg(F.count(F.lit(1)).alias("rows"))
-    from pyspark.sql import Window
     w = Window.partitionBy(spec.group, "column").orderBy(F.col("level").cast("binary"))
     return counted.withColumn("level_index", (F.row_number().over(w) - 1).cast("int"))
 
