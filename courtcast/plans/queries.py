@@ -313,3 +313,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage from landed files to the best-bet report, written and resumable."""
     from courtcast.plans import refresh
     return refresh.full_refresh(spark, data_dir, _fresh(spark, "refresh"))
+
+
+def backtest_walk_forward(spark: SparkSession, data_dir: str, cutoffs: list | None = None) -> DataFrame:
+    """Out-of-sample error of models refitted at each season start, scored on that season."""
+    from courtcast.plans import backtest
+    return backtest.walk_forward(Pipeline(spark, data_dir).features, spark, cutoffs)
