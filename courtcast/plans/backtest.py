@@ -59,7 +59,7 @@ def walk_forward(features: DataFrame, spark: SparkSession, cutoffs: list | None
         return spark.createDataFrame([], "cutoff date, POSITION string, target string, n_train long, "
                                          "n_test long, mae double, rmse double, bias double, r2 double")
     train, test = backtest_rows(features, cutoffs)
-    train = models.persist(train)
+    train = models.persist(train, "backtest_training")
     fitted = ridge.fit(train, spark, spec)
     # The model table's POSITION column holds the group key, here cut-off|position.
     table = ridge.model_table(spark, fitted, spec)

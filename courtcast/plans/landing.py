@@ -43,8 +43,15 @@ def team_ids(teams: DataFrame) -> DataFrame:
 
 
 def latest_box_scores(box_scores: DataFrame) -> DataFrame:
-    """One row per (PLAYER_ID, GAME_ID): the latest arrival; exact repeats once."""
-    return latest_version(box_scores, ["PLAYER_ID", "GAME_ID"], [F.col("ingested_at").desc()])
+    """One row per (PLAYER_ID, GAME_ID): the latest arrival; exact repeats once.
+
+    The feed is hash-partitioned on PLAYER_ID alone. That satisfies the
+    de-duplication window on (PLAYER_ID, GAME_ID) and, downstream, the series
+    windows on (POSITION, PLAYER_ID), so the largest table is shuffled once. One
+    player's games are bounded by the schedule, so no partition can be hot.
+    """
+    by_player = box_scores.repartition("PLAYER_ID")
+    return latest_version(by_player, ["PLAYER_ID", "GAME_ID"], [F.col("ingested_at").desc()])
 
 
 def with_opponent(df: DataFrame, teams: DataFrame) -> DataFrame:

@@ -30,9 +30,17 @@ def build_feature_table(timeline: DataFrame) -> DataFrame:
     return W.with_features(timeline, schemas.STATS)
 
 
-def persist(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the session's checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=True)
+def persist(df: DataFrame, name: str = "features") -> DataFrame:
+    """Materialise ``df`` once as parquet under the session's shared checkpoint folder.
+
+    The read-back cuts lineage (a lost executor re-reads files instead of
+    recomputing windows), is computed exactly once, and lets each later pass of
+    the fit read only the columns it needs.
+    """
+    from courtcast.session import scratch_path
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def training_rows(features: DataFrame) -> DataFrame:

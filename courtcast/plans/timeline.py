@@ -31,7 +31,9 @@ def future_rows(eligible: DataFrame, prop_lines: DataFrame, matchups: DataFrame,
 def build_timeline(game_logs: DataFrame, eligible: DataFrame, prop_lines: DataFrame,
                    matchups: DataFrame) -> DataFrame:
     past = history_join(game_logs, eligible)
-    future = future_rows(eligible, prop_lines, matchups)
+    # Partitioned like the history (by player), so the union keeps one partitioning
+    # and the series windows need no second exchange of the history.
+    future = future_rows(eligible, prop_lines, matchups).repartition("PLAYER_ID")
     both = past.unionByName(future, allowMissingColumns=True)
     return both.select(*schemas.TIMELINE_COLUMNS)
 

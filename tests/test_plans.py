@@ -10,12 +10,14 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_windows_share_one_exchange(spark, sf0001):
+def test_feature_windows_add_no_exchange(spark, sf0001):
+    """The box scores are shuffled once, by player; all 140 window features reuse it."""
     p = Pipeline(spark, sf0001)
-    features = models.build_feature_table(p.timeline)
-    text = plan_text(features)
-    window_exchanges = re.findall(r"Exchange hashpartitioning\(POSITION#\d+, PLAYER_ID#\d+L?, \d+\)", text)
-    assert len(window_exchanges) == 1, text
+    timeline_plan = plan_text(p.timeline)
+    text = plan_text(models.build_feature_table(p.timeline))
+    assert text.count("Exchange") == timeline_plan.count("Exchange"), text
+    assert not re.search(r"Exchange hashpartitioning\(POSITION", text)
+    assert len(re.findall(r"Exchange hashpartitioning\(PLAYER_ID#\d+L?, \d+\), REPARTITION", text)) == 2
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
