@@ -302,3 +302,27 @@ def _unmatched_sql() -> str:
 
 
 UNMATCHED_LINE_PLAYERS_SQL = _unmatched_sql()
+
+
+def _line_outcomes_sql() -> str:
+    from courtcast.plans.markets import LINE_HISTORY_CTE
+    actual = "CASE STAT " + " ".join(
+        f"WHEN '{m}' THEN {' + '.join(schemas.MARKET_PARTS.get(m, [m]))}" for m in schemas.MARKETS) + " END"
+    return f"""WITH {LINE_HISTORY_CTE}, {_game_logs_cte()},
+matched AS (
+  SELECT h.crawl_id, h.STAT, h.PLAYER, h.GAME_DATE, h.LINE,
+         g.PTS, g.REB, g.AST, g.FG3M, g.BLK, g.STL
+  FROM line_history h JOIN game_logs g
+    ON g.PLAYER_NAME = h.PLAYER AND g.GAME_DATE = h.GAME_DATE
+   AND (g.TEAM_ABBREVIATION = h.AWAY OR g.TEAM_ABBREVIATION = h.HOME)
+  WHERE h.LINE IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY h.crawl_id, h.STAT, h.PLAYER) = 1
+), settled AS (SELECT *, {actual} AS ACTUAL FROM matched)
+SELECT crawl_id, STAT, PLAYER, GAME_DATE, LINE, ACTUAL,
+       CASE WHEN ACTUAL > LINE THEN 'OVER' WHEN ACTUAL < LINE THEN 'UNDER'
+            WHEN ACTUAL = LINE THEN 'PUSH' END AS OUTCOME
+FROM settled"""
+
+
+# Reference SQL (DuckDB): archived lines settled against the box score of their game.
+LINE_OUTCOMES_SQL = _line_outcomes_sql()

@@ -427,3 +427,44 @@ SELECT STAT, PLAYER, GAME_DATE, AWAY, HOME, min(crawl_id) AS first_crawl_id, max
        count(*) AS n_crawls, arg_min_null(LINE, crawl_id) AS first_line, arg_max_null(LINE, crawl_id) AS last_line,
        arg_max_null(LINE, crawl_id) - arg_min_null(LINE, crawl_id) AS change
 FROM line_history GROUP BY STAT, PLAYER, GAME_DATE, AWAY, HOME"""
+
+_BODY_ROWS = ("(len(regexp_extract_all(html, '<tr[ >]', 0)) - len(regexp_extract_all(html, '<table[ >]', 0)))")
+
+PAGE_MARKETS_SQL = f"""WITH ok AS (
+  SELECT p.*, m.STAT FROM odds_pages p
+  JOIN markets m ON m.slug = regexp_extract(p.url, '[?&]subcategory=([^&#]*)', 1)
+  WHERE p.http_status = 200
+), latest AS (SELECT STAT, max(crawl_id) AS crawl_id FROM ok GROUP BY STAT
+), cur AS (SELECT ok.* FROM ok JOIN latest USING (STAT, crawl_id)
+), agg AS (SELECT STAT, crawl_id, max(fetched_at) AS fetched_at, count(DISTINCT url) AS pages
+           FROM cur GROUP BY STAT, crawl_id
+), later AS (SELECT * FROM cur QUALIFY row_number() OVER (PARTITION BY STAT, url ORDER BY fetched_at DESC) = 1
+), posted AS (SELECT STAT, bool_or({_BODY_ROWS} > 0) AS posted FROM later GROUP BY STAT)
+SELECT m.STAT, m.slug, a.crawl_id, a.fetched_at, coalesce(a.pages, 0) AS pages,
+       coalesce(p.posted, false) AS posted
+FROM markets m LEFT JOIN agg a USING (STAT) LEFT JOIN posted p USING (STAT)"""
+
+ODDS_PAGE_AUDIT_SQL = """WITH pages AS (
+  SELECT p.url, p.fetched_at, p.crawl_id, p.http_status, m.STAT,
+         TRY_CAST(regexp_extract(p.url, '[?&]page=([^&#]*)', 1) AS INTEGER) AS page, p.html
+  FROM odds_pages p LEFT JOIN markets m ON m.slug = regexp_extract(p.url, '[?&]subcategory=([^&#]*)', 1)
+), body AS (
+  SELECT url, fetched_at, unnest(regexp_extract_all(html, '(?s)<tr>(.*?)</tr>', 1)) AS tr FROM pages
+), cells AS (
+  SELECT url, fetched_at, regexp_extract_all(tr, '(?s)<t[hd][^>]*>(.*?)</t[hd]>', 1) AS c FROM body
+  WHERE tr NOT LIKE '%<th>PLAYER</th>%'
+), bad AS (
+  SELECT url, fetched_at,
+         count_if(NOT coalesce(regexp_matches(""" + _ODDS_TEXT.format(c=_CELL_TEXT.format(c="c[2]")) + """,
+                                              """ + _ODDS_RE.format(side="O") + """), false)) AS n_bad_over,
+         count_if(NOT coalesce(regexp_matches(""" + _ODDS_TEXT.format(c=_CELL_TEXT.format(c="c[3]")) + """,
+                                              """ + _ODDS_RE.format(side="U") + """), false)) AS n_bad_under
+  FROM cells GROUP BY url, fetched_at
+)
+SELECT p.url, p.fetched_at, p.crawl_id, p.http_status, p.STAT, p.page,
+       CAST(len(regexp_extract_all(p.html, 'class="sportsbook-event-accordion__title-wrapper"', 0)) AS INTEGER) AS n_games,
+       CAST(len(regexp_extract_all(p.html, '<table[ >]', 0)) AS INTEGER) AS n_tables,
+       CAST(""" + _BODY_ROWS.replace("html", "p.html") + """ AS INTEGER) AS n_rows,
+       CAST(coalesce(b.n_bad_over, 0) AS INTEGER) AS n_bad_over,
+       CAST(coalesce(b.n_bad_under, 0) AS INTEGER) AS n_bad_under
+FROM pages p LEFT JOIN bad b ON b.url = p.url AND b.fetched_at = p.fetched_at"""

@@ -62,3 +62,46 @@ def test_predictions_match_numpy(spark, sf0001):
             assert getattr(r, f"{t}_PREDICT") == pytest.approx(want[key], rel=1e-6, abs=1e-6)
             n += 1
     assert n == len(got) * 6 and len(got) > 0
+
+
+def test_model_jobs_agree(spark, sf0001):
+    from courtcast.plans import queries
+    models_ = {(r.POSITION, r.target): r for r in queries.model_fit(spark, sf0001).collect()}
+    loo = queries.ridge_loo_cv(spark, sf0001).collect()
+    chosen = {(r.POSITION, r.target): r.alpha for r in loo if r.chosen}
+    assert chosen == {k: m.alpha for k, m in models_.items() if m.n >= 2}
+    for r in loo:
+        if r.chosen:
+            assert r.loo_mse == pytest.approx(models_[(r.POSITION, r.target)].loo_mse)
+    scored = queries.model_score(spark, sf0001)
+    preds = queries.predictions(spark, sf0001)
+    key = list(schemas.SERIES_KEY)
+    j = scored.alias("a").join(preds.alias("b"), key)
+    assert j.count() == preds.count() == scored.count()
+    from pyspark.sql import functions as F
+    for t in schemas.TARGETS:
+        assert j.where(F.abs(F.col(f"a.{t}_PREDICT") - F.col(f"b.{t}_PREDICT")) > 1e-9).count() == 0
+    r2 = {(r.POSITION, r.target): r.r2 for r in queries.model_r2(spark, sf0001).collect()}
+    assert set(r2) == set(models_) and all(v is None or v <= 1.0 for v in r2.values())
+
+
+def test_ridge_fit_fixed_penalty_matches_numpy(spark, sf0001):
+    from courtcast.plans import queries
+    feat = duckdb_frame(FEATURES_CTE_SQL + " SELECT * FROM features WHERE FUTURE_GAME = 0", sf0001)
+    names = schemas.window_feature_names()
+    for r in queries.ridge_fit(spark, sf0001, "PTS", 1.0).collect():
+        g = feat[feat.POSITION == r.POSITION]
+        X = g[names].fillna(g[names].mean()).fillna(0.0).to_numpy(float)
+        blocks = [X]
+        for c in schemas.CATEGORICALS:
+            vals = g[c].astype(int).astype(str) if c == "PLAYOFFS" else g[c]
+            blocks += [np.column_stack([(vals == lv).to_numpy(float) for lv in sorted(vals.dropna().unique())])]
+        X = np.hstack(blocks)
+        y = g["PTS"].to_numpy(float)
+        m = ~np.isnan(y)
+        X, y = X[m], y[m]
+        xm, ym = X.mean(0), y.mean()
+        beta = np.linalg.solve((X - xm).T @ (X - xm) + np.eye(X.shape[1]), (X - xm).T @ (y - ym))
+        assert r.n == len(y)
+        assert r.coef == pytest.approx(list(beta), abs=1e-6)
+        assert r.intercept == pytest.approx(ym - xm @ beta, abs=1e-6)
