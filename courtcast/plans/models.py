@@ -39,7 +39,7 @@ def persist(df: DataFrame, name: str = "features") -> DataFrame:
     """
     from courtcast.session import scratch_path
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

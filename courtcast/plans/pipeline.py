@@ -20,6 +20,7 @@ from courtcast.plans import landing, markets, models, reports
 from courtcast.plans.timeline import build_timeline
 from courtcast.session import scratch_path, session_time_zone
 from courtcast.sources.landed import Landed
+from courtcast.sources.versioned import unique_name
 
 
 class Pipeline:
@@ -90,13 +91,16 @@ class Pipeline:
 
     @cached_property
     def model_dir(self) -> str:
-        return self._model_dir or scratch_path(self.spark, "models")
+        """A new folder for this run's model table (under ``model_dir`` when given)."""
+        if self._model_dir:
+            return f"{self._model_dir.rstrip('/')}/{unique_name('models')}"
+        return scratch_path(self.spark, "models")
 
     @cached_property
     def model_table(self) -> DataFrame:
         """The fitted model table, written once and read back for scoring."""
         table = ridge.model_table(self.spark, self.fitted, self.spec)
-        table.coalesce(1).write.mode("overwrite").parquet(self.model_dir)
+        table.coalesce(1).write.parquet(self.model_dir)
         return self.spark.read.schema(ridge.MODEL_SCHEMA).parquet(self.model_dir)
 
     @cached_property

@@ -9,24 +9,19 @@ restart simply redoes the unfinished commit. A commit may carry a token (a
 slice or micro-batch id); a token already committed is skipped.
 
 Files are written and listed through Spark and the Hadoop file system of the
-path, so the root may be any shared folder the cluster can reach.
+path, so the root may be any shared folder the cluster can reach. Every write
+goes to a new folder; nothing already stored is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("token", T.StringType()),
-    T.StructField("manifest", T.StringType()),
-])
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,9 +41,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, record: dict) -> None:
-    """Write a one-row JSON record with Spark's commit protocol (appears whole or not at all)."""
-    spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "record string").coalesce(1).write.mode(
-        "overwrite").text(path)
+    """Write a one-row JSON record into the new folder ``path`` with Spark's commit
+    protocol, so it appears whole (with ``_SUCCESS``) or not at all."""
+    spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "record string").coalesce(1).write.text(path)
+
+
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
@@ -70,15 +69,16 @@ class VersionedTable:
 
     # ------------------------------------------------------------ log
     def _log_dir(self, version: int) -> str:
-        return f"{self.root}/_log/{version:010d}"
+        return f"{self.root}/_log/{unique_name(f'{version:010d}')}"
 
     def _entries(self) -> list[dict]:
-        out = []
+        """Complete commit records, one per version (the first complete attempt wins)."""
+        out: dict[int, dict] = {}
         for name in list_children(self.spark, f"{self.root}/_log"):
             rec = read_marker(self.spark, f"{self.root}/_log/{name}")
-            if rec is not None:
-                out.append(rec)
-        return sorted(out, key=lambda r: r["version"])
+            if rec is not None and rec["version"] not in out:
+                out[rec["version"]] = rec
+        return [out[v] for v in sorted(out)]
 
     def latest(self) -> dict | None:
         entries = self._entries()
@@ -146,9 +146,9 @@ class VersionedTable:
         if token is not None and prev is not None and token in self.tokens():
             return False
         version = (prev["version"] + 1) if prev else 1
-        folder = f"{version:010d}"
+        folder = unique_name(f"{version:010d}")
         base = f"{self.root}/data/{folder}"
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        writer = df.select(*self.schema.fieldNames()).write
         if self.partition_cols:
             writer.partitionBy(*self.partition_cols).parquet(base)
             written = [self.partition_path(dict(zip(self.partition_cols, d))) for d in

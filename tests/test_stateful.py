@@ -91,5 +91,25 @@ def test_refresh_resumes_after_a_stop(spark, sf0001, scratch):
     assert j.count() == direct.count()
     assert j.where(~F.col("a.LINE").eqNullSafe(F.col("b.LINE"))).count() == 0
     assert j.where(F.abs(F.col("a.PREDICT") - F.col("b.PREDICT")) > 1e-6).count() == 0
-    stored = spark.read.json(f"{root}/stages/predicted_stats")
+    stored = spark.read.json(refresh._done_markers(spark, root)["predicted_stats"]["path"])
     assert "VALUE" in stored.columns and stored.where(F.col("VALUE").isNull()).count() > 0
+
+
+def test_market_snapshot_write_twice_is_stable(spark, sf001, scratch):
+    L = Landed(spark, sf001)
+    path = f"{scratch}/snapshot"
+    first = sorted(tuple(r) for r in refresh.write_market_snapshot(
+        spark, L.odds_pages, L.markets, L.line_snapshots, path).collect())
+    second = sorted(tuple(r) for r in refresh.write_market_snapshot(
+        spark, L.odds_pages, L.markets, L.line_snapshots, path).collect())
+    assert first == second and first
+    per_market = {}
+    for r in first:
+        per_market.setdefault(r[0], set()).add(r[5])
+    assert all(len(v) == 1 for v in per_market.values())
+    stored_saves = {r.STAT: r.saved_at for r in L.line_snapshots.groupBy("STAT").agg(
+        F.max("saved_at").alias("saved_at")).collect()}
+    fetch_times = L.odds_pages.select(F.min("fetched_at")).first()[0]
+    kept = [m for m, v in per_market.items() if next(iter(v)) == stored_saves.get(m)]
+    fresh = [m for m, v in per_market.items() if next(iter(v)) >= fetch_times]
+    assert set(kept) | set(fresh) == set(per_market)
