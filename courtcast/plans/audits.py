@@ -326,3 +326,49 @@ FROM settled"""
 
 # Reference SQL (DuckDB): archived lines settled against the box score of their game.
 LINE_OUTCOMES_SQL = _line_outcomes_sql()
+
+
+def line_recent_hit_rate(lines: DataFrame, game_logs: DataFrame, last_n: int = 10) -> DataFrame:
+    """How each current line compares with the player's last ``last_n`` games.
+
+    Lines carry a name, not an id, so games are matched on the exact name. The
+    last games per name are taken with a row-number limit, which the planner
+    applies before the shuffle (partial top-n per task), so no name's full
+    history is gathered. The market's value is the statistic, or the sum of its
+    parts for combined markets (null if any part is null).
+    """
+    w = Window.partitionBy("PLAYER_NAME").orderBy(F.col("GAME_DATE").desc(), F.col("GAME_ID").desc())
+    recent = (game_logs.select("PLAYER_NAME", "GAME_DATE", "GAME_ID", *schemas.TARGETS)
+              .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= last_n))
+    current = lines.where(F.col("LINE").isNotNull()).select("STAT", "PLAYER", "LINE")
+    joined = current.join(recent, current.PLAYER == recent.PLAYER_NAME, "left")
+    value = F.coalesce(*[F.when(F.col("STAT") == m, market_actual(m)) for m in schemas.MARKETS])
+    scored = joined.select("STAT", "PLAYER", "LINE", value.alias("v"))
+    g = scored.groupBy("STAT", "PLAYER", "LINE").agg(
+        F.count("v").alias("games"), F.avg("v").alias("avg_value"),
+        F.count(F.when(F.col("v") > F.col("LINE"), 1)).alias("overs"),
+        F.count(F.when(F.col("v") < F.col("LINE"), 1)).alias("unders"),
+        F.count(F.when(F.col("v") == F.col("LINE"), 1)).alias("pushes"))
+    return g.withColumn("over_rate", F.when(F.col("games") > 0, F.col("overs") / F.col("games")))
+
+
+def _line_recent_hit_rate_sql(last_n: int = 10) -> str:
+    from courtcast.plans.markets import LINES_WITH_FALLBACK_CTE
+    value = "CASE l.STAT " + " ".join(
+        f"WHEN '{m}' THEN {' + '.join('r.' + p for p in schemas.MARKET_PARTS.get(m, [m]))}"
+        for m in schemas.MARKETS) + " END"
+    return f"""WITH {LINES_WITH_FALLBACK_CTE}, {_game_logs_cte()},
+recent AS (SELECT * FROM game_logs
+           QUALIFY row_number() OVER (PARTITION BY PLAYER_NAME ORDER BY GAME_DATE DESC, GAME_ID DESC) <= {last_n}),
+scored AS (SELECT l.STAT, l.PLAYER, l.LINE, {value} AS v
+           FROM lines_with_fallback l LEFT JOIN recent r ON r.PLAYER_NAME = l.PLAYER
+           WHERE l.LINE IS NOT NULL)
+SELECT STAT, PLAYER, LINE, count(v) AS games, avg(v) AS avg_value,
+       count(*) FILTER (WHERE v > LINE) AS overs, count(*) FILTER (WHERE v < LINE) AS unders,
+       count(*) FILTER (WHERE v = LINE) AS pushes,
+       CASE WHEN count(v) > 0 THEN (count(*) FILTER (WHERE v > LINE)) / count(v) END AS over_rate
+FROM scored GROUP BY STAT, PLAYER, LINE"""
+
+
+# Reference SQL (DuckDB): current lines against the player's last ten games.
+LINE_RECENT_HIT_RATE_SQL = _line_recent_hit_rate_sql()

@@ -319,3 +319,9 @@ def backtest_walk_forward(spark: SparkSession, data_dir: str, cutoffs: list | No
     """Out-of-sample error of models refitted at each season start, scored on that season."""
     from courtcast.plans import backtest
     return backtest.walk_forward(Pipeline(spark, data_dir).features, spark, cutoffs)
+
+
+def line_recent_hit_rate(spark: SparkSession, data_dir: str, last_n: int = 10) -> DataFrame:
+    """Each current line against the player's last ``last_n`` games: average and over rate."""
+    p = Pipeline(spark, data_dir)
+    return audits.line_recent_hit_rate(p.lines_with_fallback, p.game_logs, last_n)
