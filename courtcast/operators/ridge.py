@@ -466,7 +466,14 @@ def _position_models(models: DataFrame, spec: RidgeSpec) -> DataFrame:
 
 def score(rows: DataFrame, models: DataFrame, spec: RidgeSpec, suffix: str = "_PREDICT",
           broadcast_limit: int = 10_000) -> DataFrame:
-    """Add ``<target><suffix>`` to every row from its group's model; no model → null."""
+    """Add ``<target><suffix>`` to every row from its group's model; no model → null.
+
+    The model table is reshaped to one row per group and joined, broadcast when
+    its row count (one per group) is within ``broadcast_limit``; scoring is then
+    array arithmetic on each row. Compiling models into literal arithmetic was
+    measured slower: the generated code for hundreds of terms per target costs
+    more to compile than it saves.
+    """
     per = _position_models(models, spec)
     n = per.limit(broadcast_limit + 1).count()
     per = F.broadcast(per) if n <= broadcast_limit else per

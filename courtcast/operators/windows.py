@@ -66,12 +66,7 @@ def recent_mean(x: str, n: int = 4, w=None) -> Column:
 def recent_mean_gaussian(x: str, n: int = 4, std: float = 3.0, w=None) -> Column:
     """Gaussian-weighted mean of the n nearest earlier rows; weights keep their slot."""
     w = w or series_window()
-    num, den = F.lit(0.0), F.lit(0.0)
-    for k, g in enumerate(gaussian_weights(n, std), start=1):
-        v = F.lag(F.col(x), k).over(w)
-        num = num + F.coalesce(v * g, F.lit(0.0))
-        den = den + F.when(v.isNotNull(), F.lit(g)).otherwise(F.lit(0.0))
-    return F.when(den > 0, num / den)
+    return gaussian_from_lags([F.lag(F.col(x), k).over(w) for k in range(1, n + 1)], std)
 
 
 def prev_vs_opponent(x: str, wo=None) -> Column:
@@ -85,8 +80,39 @@ def prev3_vs_opponent(x: str, n: int = 3, wo=None) -> Column:
     return F.avg(F.col(x)).over(w)
 
 
+def gaussian_from_lags(lags: list[Column], std: float = 3.0) -> Column:
+    """Gaussian-weighted mean of already computed lags (lag 1 first); weights keep their slot."""
+    num, den = F.lit(0.0), F.lit(0.0)
+    for v, g in zip(lags, gaussian_weights(len(lags), std)):
+        num = num + F.coalesce(v * g, F.lit(0.0))
+        den = den + F.when(v.isNotNull(), F.lit(g)).otherwise(F.lit(0.0))
+    return F.when(den > 0, num / den)
+
+
+def with_features(df: DataFrame, stats: list[str]) -> DataFrame:
+    """The model's 140 window features for ``stats`` (7 families each).
+
+    Window functions are evaluated once: lags 1 to 4 feed both the lag features
+    and the Gaussian recent mean, which is plain arithmetic in a second projection.
+    """
+    windowed = df.select(
+        "*",
+        *[lag_k(s, k).alias(f"{s}_LAG{k}") for k in (1, 2, 3, 4) for s in stats],
+        *[mean_prior(s).alias(f"{s}_AVG_PRIOR") for s in stats],
+        *[prev_vs_opponent(s).alias(f"{s}_PREV_VS_OPP") for s in stats],
+        *[prev3_vs_opponent(s).alias(f"{s}_PREV3_VS_OPP") for s in stats],
+    )
+    gauss = [gaussian_from_lags([F.col(f"{s}_LAG{k}") for k in (1, 2, 3, 4)]).alias(f"{s}_RECENT_G")
+             for s in stats]
+    ordered = (list(df.columns)
+               + [f"{s}_LAG{k}" for k in (1, 2, 3) for s in stats]
+               + [f"{s}_AVG_PRIOR" for s in stats])
+    tail = [f"{s}_PREV_VS_OPP" for s in stats] + [f"{s}_PREV3_VS_OPP" for s in stats]
+    return windowed.select(*ordered, *gauss, *tail)
+
+
 def feature_columns(stats: list[str]) -> list[Column]:
-    """The model's 140 window features for ``stats`` (7 families each)."""
+    """The 140 window features as single-window expressions (for small ad-hoc use)."""
     cols = []
     for k in (1, 2, 3):
         cols += [lag_k(s, k).alias(f"{s}_LAG{k}") for s in stats]
@@ -95,7 +121,3 @@ def feature_columns(stats: list[str]) -> list[Column]:
     cols += [prev_vs_opponent(s).alias(f"{s}_PREV_VS_OPP") for s in stats]
     cols += [prev3_vs_opponent(s).alias(f"{s}_PREV3_VS_OPP") for s in stats]
     return cols
-
-
-def with_features(df: DataFrame, stats: list[str]) -> DataFrame:
-    return df.select("*", *feature_columns(stats))
