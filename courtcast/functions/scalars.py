@@ -87,6 +87,11 @@ def resolve_game_date(label: Column, as_of: Column) -> Column:
     )
 
 
+def format_game_date(d: Column) -> Column:
+    """ISO text of a date, as the report files carry it."""
+    return F.date_format(d, "yyyy-MM-dd")
+
+
 def relative_edge(predict: Column, line: Column) -> Column:
     """(prediction - line) / line; null if either is null or the line is 0."""
     return F.when((line != 0) & predict.isNotNull(), (predict - line) / line)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast import schemas
-from courtcast.functions import scalars as S
 from courtcast.operators.joins import fixed_dimension
 from courtcast.plans.landing import team_ids
 

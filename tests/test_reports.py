@@ -70,3 +70,17 @@ def test_prediction_errors(spark):
     pe = {(r.POSITION, r.STAT): r for r in audits.prediction_errors(predictions(spark)).collect()}
     assert pe[("G", "PTS")].mae == 2.0 and pe[("F", "PTS")].bias == 4.0
     assert ("C", "PTS") not in pe
+
+
+def test_flip_names_and_json_records(spark, scratch):
+    from courtcast.sources.records import read_json_records, write_json_records
+    assert reports.flip_column_names(["PLAYER_NAME", "PTS_LINE", "PRA_OVER"]) == {
+        "PTS_LINE": "LINE_PTS", "PRA_OVER": "OVER_PRA"}
+    ps = reports.build_predicted_stats(predictions(spark))
+    write_json_records(ps, f"{scratch}/report")
+    text = spark.read.text(f"{scratch}/report").first()[0]
+    assert '"VALUE"' in text or '"OPPONENT"' in text
+    back = read_json_records(spark, f"{scratch}/report", ps.schema)
+    assert back.exceptAll(ps).count() == 0 and ps.exceptAll(back).count() == 0
+    nulls = spark.read.text(f"{scratch}/report").where(F.col("value").contains('"VALUE":null'))
+    assert nulls.count() == 12

@@ -80,3 +80,8 @@ def test_url_param(spark):
     got = [tuple(r) for r in df.select(X.url_param(F.col("c"), "subcategory"),
                                        X.url_param(F.col("c"), "page")).collect()]
     assert got == [("points-%2b-assists", "2"), (None, None)]
+
+
+def test_format_game_date(spark):
+    df = spark.createDataFrame([(dt.date(2025, 3, 2),), (None,)], "d date")
+    assert [r[0] for r in df.select(S.format_game_date(F.col("d"))).collect()] == ["2025-03-02", None]
