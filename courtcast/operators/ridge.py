@@ -8,9 +8,9 @@ fit is written as distributed aggregates over a persisted feature table:
    category levels (for one-hot encoding). Small grouped aggregates.
 2. Per partition, a ``mapInPandas`` step accumulates sufficient statistics for
    each (group, target-null pattern): count, column sums, ZᵀZ, ZᵀY, Σy, Σy²,
-   with Z the imputed features shifted by the group means. Partials are summed
-   in two levels (by group and bucket, then by group), so no task ever holds more
-   than a bounded number of p×p partials, whatever the row count.
+   with Z the imputed features shifted by the group means. With many tasks the
+   partials are summed in two levels (by group and bucket, then by group), so no
+   merge holds more than about √tasks p×p partials, whatever the row count.
 3. The summed statistics have a size fixed by the feature count, not the data,
    and are solved on the driver like any normal-equation solver: the centred
    Gram matrix is decomposed once per group, S = UΛUᵀ, giving
@@ -160,22 +160,28 @@ def category_levels(train: DataFrame, spec: RidgeSpec) -> DataFrame:
 
 
 def build_designs(train: DataFrame, spec: RidgeSpec) -> dict[str, GroupDesign]:
-    """Collect the per-group imputation means and levels (bounded by feature count)."""
-    means = group_means(train, spec).collect()
+    """Collect the per-group imputation means and levels (bounded by feature count).
+
+    Means come from one aggregation of sums and non-null counts, which also
+    counts each group's rows; levels from a second, small aggregation.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(spec.numeric):
+        aggs += [F.sum(c).alias(f"s{i}"), F.count(c).alias(f"n{i}")]
+    sums = train.groupBy(spec.group).agg(*aggs).collect()
     levels = category_levels(train, spec).collect()
-    counts = train.groupBy(spec.group).count().collect()
-    n_rows = {r[spec.group]: r["count"] for r in counts}
-    index = {c: i for i, c in enumerate(spec.numeric)}
     designs: dict[str, GroupDesign] = {}
-    for r in means:
+    n_rows = {}
+    for r in sums:
         g = r[spec.group]
-        d = designs.setdefault(g, GroupDesign(np.full(len(spec.numeric), np.nan), {}))
-        d.numeric_means[index[r["feature"]]] = np.nan if r["mean"] is None else r["mean"]
+        n_rows[g] = r["_rows"]
+        means = np.array([r[f"s{i}"] / r[f"n{i}"] if r[f"n{i}"] else np.nan
+                          for i in range(len(spec.numeric))], dtype=float)
+        designs[g] = GroupDesign(means, {})
     for r in sorted(levels, key=lambda r: (r["column"], r["level_index"])):
-        g = r[spec.group]
-        d = designs.setdefault(g, GroupDesign(np.full(len(spec.numeric), np.nan), {}))
+        d = designs[r[spec.group]]
         d.levels.setdefault(r["column"], []).append(r["level"])
-        d.level_freq.setdefault(r["column"], []).append(r["rows"] / max(n_rows.get(g, 1), 1))
+        d.level_freq.setdefault(r["column"], []).append(r["rows"] / max(n_rows[r[spec.group]], 1))
     return designs
 
 
@@ -252,11 +258,14 @@ def gram_statistics(train: DataFrame, designs: dict, spec: RidgeSpec) -> list:
     """Summed sufficient statistics per (group, target-null pattern), collected."""
     cols = [spec.group] + spec.numeric + spec.categoricals + spec.targets
     rows = train.select(*cols)
-    buckets = max(1, int(math.sqrt(rows.rdd.getNumPartitions())))
+    tasks = rows.rdd.getNumPartitions()
+    # Few tasks: one merge step. Many: √tasks buckets, so neither merge step holds
+    # more than about √tasks partials of one group.
+    buckets = 1 if tasks <= 16 else int(math.ceil(math.sqrt(tasks)))
     partials = rows.mapInPandas(_gram_partials(designs, spec, buckets), GRAM_SCHEMA)
-    level1 = partials.groupBy("grp", "pattern", "bucket").applyInPandas(_sum_partials, GRAM_SCHEMA)
-    level2 = level1.groupBy("grp", "pattern").applyInPandas(_sum_partials, GRAM_SCHEMA)
-    return level2.collect()
+    if buckets > 1:
+        partials = partials.groupBy("grp", "pattern", "bucket").applyInPandas(_sum_partials, GRAM_SCHEMA)
+    return partials.groupBy("grp", "pattern").applyInPandas(_sum_partials, GRAM_SCHEMA).collect()
 
 
 # ---------------------------------------------------------------- step 3: solve

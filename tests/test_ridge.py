@@ -37,7 +37,8 @@ def test_single_feature_golden(spark):
     assert [r.y_PREDICT for r in scored] == pytest.approx([3.0, 4.0, 5.0])
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("tasks", [3, 40])
+def test_matches_brute_force(spark, tasks):
     rng = np.random.default_rng(0)
     rows = []
     for g, n in (("A", 40), ("B", 25)):
@@ -49,7 +50,7 @@ def test_matches_brute_force(spark):
             y2 = None if i % 9 == 0 else x1 - float(rng.normal())
             rows.append((g, x1, x2, cat, y1, y2))
     df = spark.createDataFrame(rows, "POSITION string, x1 double, x2 double, c string, "
-                                     "y1 double, y2 double").repartition(3)
+                                     "y1 double, y2 double").repartition(tasks)
     alphas = [0.1, 1.0, 10.0]
     spec = ridge.RidgeSpec(numeric=["x1", "x2"], categoricals=["c"], targets=["y1", "y2"], alphas=alphas)
     fit = ridge.fit(df, spark, spec)
