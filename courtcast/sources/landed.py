@@ -48,13 +48,25 @@ class Landed:
 
     @cached_property
     def odds_pages(self) -> DataFrame:
-        return self._read("odds_pages")
+        return spread_if_under_split(self._read("odds_pages"))
 
     @cached_property
     def line_snapshots(self) -> DataFrame:
         return self._read("line_snapshots")
 
 
+def spread_if_under_split(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer tasks than cores.
+
+    Page parsing is CPU-bound per row; a landed file written as one row group
+    would otherwise be parsed by a single task. Large inputs arrive in many files
+    and splits and are left as they are, so this shuffle only ever moves a small
+    input. Column pruning still applies below it.
+    """
+    want = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def drop_columns_matching(df: DataFrame, fragments=("RANK", "PCT")) -> DataFrame:
     """Drop every column whose name contains one of ``fragments`` (case-sensitive)."""
     doomed = [c for c in df.columns if any(f in c for f in fragments)]

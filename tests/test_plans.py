@@ -42,10 +42,13 @@ def exchange_inputs(spark, df) -> list[str]:
     return [b for b in blocks if re.match(r"\(\d+\) (Exchange|ShuffleQueryStage)", b)]
 
 
-def test_html_never_shuffled(spark, sf0001):
+def test_html_never_shuffled_by_key(spark, sf0001):
+    """Only the round-robin spread of an under-split page file may move ``html``."""
     p = Pipeline(spark, sf0001)
     for df in (p.lines_with_fallback, p.line_history, p.upcoming_matchups):
         blocks = exchange_inputs(spark, df)
         assert blocks
         for b in blocks:
+            if "RoundRobinPartitioning" in b:
+                continue
             assert not re.search(r"\bhtml#", b), b
