@@ -51,10 +51,27 @@ def unique_name(prefix: str) -> str:
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    """The record in a marker folder, or None while it is incomplete.
+
+    Read straight through the file system: a record is one short line, and a
+    Spark job per record would cost more than the read.
+    """
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder) or not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{path}/_SUCCESS")):
         return None
-    rows = spark.read.text(path).collect()
-    return json.loads(rows[0][0]) if rows else None
+    io = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+    for status in fs.listStatus(folder):
+        name = str(status.getPath().getName())
+        if name.startswith("part-"):
+            stream = fs.open(status.getPath())
+            try:
+                text = str(io.toString(stream, "UTF-8")).strip()
+            finally:
+                stream.close()
+            if text:
+                return json.loads(text.splitlines()[0])
+    return None
 
 
 class VersionedTable:
@@ -66,19 +83,26 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_cols = list(partition_cols or [])
+        self._known: dict[int, dict] | None = None
 
     # ------------------------------------------------------------ log
     def _log_dir(self, version: int) -> str:
         return f"{self.root}/_log/{unique_name(f'{version:010d}')}"
 
     def _entries(self) -> list[dict]:
-        """Complete commit records, one per version (the first complete attempt wins)."""
-        out: dict[int, dict] = {}
-        for name in list_children(self.spark, f"{self.root}/_log"):
-            rec = read_marker(self.spark, f"{self.root}/_log/{name}")
-            if rec is not None and rec["version"] not in out:
-                out[rec["version"]] = rec
-        return [out[v] for v in sorted(out)]
+        """Complete commit records, one per version (the first complete attempt wins).
+
+        Records are read from storage once per handle; this handle's own commits
+        are added as it makes them (one writer per table).
+        """
+        if self._known is None:
+            out: dict[int, dict] = {}
+            for name in list_children(self.spark, f"{self.root}/_log"):
+                rec = read_marker(self.spark, f"{self.root}/_log/{name}")
+                if rec is not None and rec["version"] not in out:
+                    out[rec["version"]] = rec
+            self._known = out
+        return [self._known[v] for v in sorted(self._known)]
 
     def latest(self) -> dict | None:
         entries = self._entries()
@@ -161,8 +185,10 @@ class VersionedTable:
             manifest.pop(p, None)
         for p in written:
             manifest[p] = folder
-        write_marker(self.spark, self._log_dir(version),
-                     {"version": version, "token": token, "manifest": manifest})
+        record = {"version": version, "token": token, "manifest": manifest}
+        write_marker(self.spark, self._log_dir(version), record)
+        self._entries()
+        self._known[version] = record
         return True
 
     def _written_partitions(self, base: str) -> list[tuple]:
