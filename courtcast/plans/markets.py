@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtcast import schemas
 from courtcast.functions import scalars as S
@@ -15,6 +16,19 @@ from courtcast.sources import pages as P
 
 LINE_COLUMNS = ["STAT", "PLAYER", "LINE", "OVER", "UNDER"]
 
+LINE_HISTORY_SCHEMA = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("STAT", T.StringType()),
+    T.StructField("PLAYER", T.StringType()),
+    T.StructField("LINE", T.DoubleType()),
+    T.StructField("OVER", T.IntegerType()),
+    T.StructField("UNDER", T.IntegerType()),
+    T.StructField("AWAY", T.StringType()),
+    T.StructField("HOME", T.StringType()),
+    T.StructField("GAME_DATE", T.DateType()),
+])
+
 
 def with_page_keys(pages: DataFrame) -> DataFrame:
     """Add the url's ``subcategory`` (still percent-encoded) and ``page`` number."""
@@ -468,3 +482,22 @@ SELECT p.url, p.fetched_at, p.crawl_id, p.http_status, p.STAT, p.page,
        CAST(coalesce(b.n_bad_over, 0) AS INTEGER) AS n_bad_over,
        CAST(coalesce(b.n_bad_under, 0) AS INTEGER) AS n_bad_under
 FROM pages p LEFT JOIN bad b ON b.url = p.url AND b.fetched_at = p.fetched_at"""
+
+
+def line_history_store(spark: SparkSession, root: str):
+    """The stored line history, one partition per crawl."""
+    from courtcast.sources.versioned import VersionedTable
+    return VersionedTable(spark, root, LINE_HISTORY_SCHEMA, ["crawl_id"])
+
+
+def append_line_history(spark: SparkSession, pages: DataFrame, markets: DataFrame, root: str) -> DataFrame:
+    """Append the crawls not yet in the stored history, then read the whole history.
+
+    Crawls already stored are left untouched, so a rerun appends nothing twice.
+    """
+    store = line_history_store(spark, root)
+    entry = store.latest()
+    stored = sorted(int(p.split("=", 1)[1]) for p in (entry["manifest"] if entry else {}))
+    new_pages = pages.where(~F.col("crawl_id").isin(stored)) if stored else pages
+    store.commit(build_line_history(new_pages, markets, spark))
+    return store.read()

@@ -84,8 +84,11 @@ def html_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.html_matchups(Pipeline(spark, data_dir).landed.odds_pages)
 
 
-def line_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Pipeline(spark, data_dir).line_history
+def line_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every posted line of every crawl, appended crawl by crawl to a stored history."""
+    p = Pipeline(spark, data_dir)
+    return markets.append_line_history(spark, p.landed.odds_pages, p.landed.markets,
+                                       root or _fresh(spark, "line_history"))
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +157,13 @@ def box_score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.box_score_revisions(Pipeline(spark, data_dir).landed.box_scores)
 
 
-def box_score_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_score_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct box-score rows breaking a validation rule, written to a quarantine table."""
     p = Pipeline(spark, data_dir)
-    return audits.box_score_quarantine(p.landed.box_scores, p.landed.teams)
+    failing = audits.box_score_quarantine(p.landed.box_scores, p.landed.teams)
+    target = path or _fresh(spark, "box_score_quarantine")
+    failing.write.parquet(target)
+    return spark.read.schema(failing.schema).parquet(target)
 
 
 def stat_quantiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:

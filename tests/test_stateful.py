@@ -113,3 +113,17 @@ def test_market_snapshot_write_twice_is_stable(spark, sf001, scratch):
     kept = [m for m, v in per_market.items() if next(iter(v)) == stored_saves.get(m)]
     fresh = [m for m, v in per_market.items() if next(iter(v)) >= fetch_times]
     assert set(kept) | set(fresh) == set(per_market)
+
+
+def test_line_history_appends_new_crawls_once(spark, sf001, scratch):
+    from courtcast.plans import markets
+    L = Landed(spark, sf001)
+    root = f"{scratch}/history"
+    last = L.odds_pages.select(F.max("crawl_id")).first()[0]
+    early = markets.append_line_history(spark, L.odds_pages.where(F.col("crawl_id") < last),
+                                        L.markets, root)
+    assert early.where(F.col("crawl_id") == last).count() == 0
+    full = markets.append_line_history(spark, L.odds_pages, L.markets, root)
+    again = markets.append_line_history(spark, L.odds_pages, L.markets, root)
+    direct = markets.build_line_history(L.odds_pages, L.markets, spark)
+    assert same_rows(full, direct) and same_rows(again, direct)
