@@ -272,6 +272,8 @@ def gram_statistics(train: DataFrame, designs: dict, spec: RidgeSpec) -> list:
 
 @dataclass
 class Decomposition:
+    """Eigen-decomposition of one centred Gram matrix and the means it was centred on."""
+
     n: int
     zbar: np.ndarray
     lam: np.ndarray
@@ -280,6 +282,8 @@ class Decomposition:
 
 @dataclass
 class TargetSystem:
+    """One (group, target) problem expressed in the eigenbasis of its Gram matrix."""
+
     group: str
     target: str
     key: tuple               # patterns whose rows train this target
@@ -322,6 +326,7 @@ def solve_systems(stats: list, designs: dict, spec: RidgeSpec):
 
 
 def coefficients(dec: Decomposition, sys: TargetSystem, alpha: float) -> np.ndarray:
+    """Ridge coefficients at penalty ``alpha``: U (Λ + αI)⁻¹ c."""
     return dec.u @ (sys.c / (dec.lam + alpha))
 
 
@@ -396,6 +401,8 @@ def loo_errors(train: DataFrame, spark: SparkSession, designs, decomps, systems,
 
 @dataclass
 class RidgeFit:
+    """Everything a fit learnt: designs, decompositions, per-target systems, LOO errors."""
+
     designs: dict
     decomps: dict
     systems: dict
@@ -448,6 +455,7 @@ def fit(train: DataFrame, spark: SparkSession, spec: RidgeSpec, with_loo: bool =
 
 def model_table(spark: SparkSession, fitted: RidgeFit, spec: RidgeSpec,
                 alpha: float | None = None) -> DataFrame:
+    """The model table (one row per group and target); ``alpha`` fixes the penalty."""
     return spark.createDataFrame(fitted.model_rows(spec, alpha), MODEL_SCHEMA)
 
 

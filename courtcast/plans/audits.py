@@ -39,6 +39,7 @@ def totals_reconciliation(player_totals: DataFrame, game_logs: DataFrame) -> Dat
 
 
 def opponent_id_lookup(game_logs: DataFrame) -> DataFrame:
+    """Each opponent code with its team id (null for unknown codes) and its row count."""
     return game_logs.groupBy("OPPONENT").agg(
         F.first("OPPONENT_ID", ignorenulls=True).alias("OPPONENT_ID"),
         F.count(F.lit(1)).alias("rows"))
@@ -78,6 +79,7 @@ def stat_quantiles_by_position(timeline: DataFrame, accuracy: int = 10000) -> Da
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
+    """In-sample MAE and bias per player, position and target."""
     past = predictions.where(F.col("FUTURE_GAME") == 0)
     pairs = F.array(*[F.struct(F.lit(t).alias("STAT"), F.col(t).alias("actual"),
                                F.col(f"{t}_PREDICT").alias("predict")) for t in schemas.TARGETS])
@@ -89,6 +91,7 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
 
 
 def player_season_averages(game_logs: DataFrame) -> DataFrame:
+    """Per-game means of the twenty statistics per player, season and phase."""
     return game_logs.groupBy("PLAYER_ID", "SEASON_ID", "PLAYOFFS").agg(
         F.count(F.lit(1)).alias("games"), *[F.avg(s).alias(f"{s}_AVG") for s in schemas.STATS])
 
@@ -157,6 +160,7 @@ def box_score_quarantine(box_scores: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def unmatched_line_players(prop_lines: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Line players whose exact name matches no eligible player, with their market count."""
     names = eligible.select(F.col("PLAYER_NAME").alias("PLAYER"))
     out = prop_lines.join(names, "PLAYER", "left_anti")
     n = sum((F.col(f"{m}_LINE").isNotNull().cast("int") for m in schemas.MARKETS), F.lit(0))
@@ -164,6 +168,7 @@ def unmatched_line_players(prop_lines: DataFrame, eligible: DataFrame) -> DataFr
 
 
 def market_actual(stat: str):
+    """A market's value from box-score columns: the statistic or the sum of its parts."""
     parts = schemas.MARKET_PARTS.get(stat, [stat])
     total = None
     for p in parts:

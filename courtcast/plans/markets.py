@@ -136,6 +136,7 @@ def spread_markets(lines: DataFrame, markets=schemas.MARKETS) -> DataFrame:
 
 
 def build_prop_lines(lines_with_fallback: DataFrame) -> DataFrame:
+    """One wide row per player text across the eleven markets."""
     return spread_markets(lines_with_fallback)
 
 

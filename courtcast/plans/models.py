@@ -11,6 +11,7 @@ from courtcast.operators import windows as W
 
 
 def model_spec(alphas=None) -> ridge.RidgeSpec:
+    """The forecasting problem: 140 window features, three categoricals, six targets."""
     return ridge.RidgeSpec(
         numeric=schemas.window_feature_names(),
         categoricals=list(schemas.CATEGORICALS),
@@ -44,26 +45,19 @@ def persist(df: DataFrame, name: str = "features") -> DataFrame:
 
 
 def training_rows(features: DataFrame) -> DataFrame:
+    """Past games only; upcoming placeholders are scored but never trained on."""
     return features.where(F.col("FUTURE_GAME") == 0)
 
 
-def fit_models(features: DataFrame, spark: SparkSession, spec: ridge.RidgeSpec | None = None):
-    spec = spec or model_spec()
-    fitted = ridge.fit(training_rows(features), spark, spec)
-    return fitted, ridge.model_table(spark, fitted, spec), spec
-
-
-def score_rows(features: DataFrame, models: DataFrame, spec: ridge.RidgeSpec | None = None) -> DataFrame:
-    return ridge.score(features, models, spec or model_spec())
-
-
 def impute_means(features: DataFrame, spec: ridge.RidgeSpec | None = None) -> DataFrame:
+    """(POSITION, feature, mean, n) over past rows for the 140 window features."""
     spec = spec or model_spec()
     return ridge.group_means(training_rows(features), spec).select(
         "POSITION", "feature", "mean", "n")
 
 
 def one_hot_levels(features: DataFrame, spec: ridge.RidgeSpec | None = None) -> DataFrame:
+    """(POSITION, column, level, level_index): sorted levels of each categorical."""
     spec = spec or model_spec()
     return ridge.category_levels(training_rows(features), spec).select(
         "POSITION", "column", "level", "level_index")

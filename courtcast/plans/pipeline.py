@@ -24,6 +24,12 @@ from courtcast.sources.versioned import unique_name
 
 
 class Pipeline:
+    """Stages of one forecasting run over a folder of landed tables.
+
+    ``season``, ``min_limit`` and ``gp_limit`` set the roster; ``seasons`` limits the
+    game logs to some start years; ``model_dir`` names where model tables go.
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str, season: int | None = None,
                  min_limit: float = 500, gp_limit: int = 30, seasons=None,
                  model_dir: str | None = None):

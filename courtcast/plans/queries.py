@@ -73,14 +73,17 @@ def season_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_implied_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied probabilities of each current line's prices, the book's hold and the fair over probability."""
     return markets.build_line_implied_probability(Pipeline(spark, data_dir).lines_with_fallback)
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table body row of every archived page, cells named by the table header."""
     return P.html_table_rows(Pipeline(spark, data_dir).landed.odds_pages)
 
 
 def html_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game block of every archived page: away and home codes and the date label."""
     return P.html_matchups(Pipeline(spark, data_dir).landed.odds_pages)
 
 
@@ -92,30 +95,36 @@ def line_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each player's line for one game moved across crawl rounds."""
     return markets.build_line_movement(Pipeline(spark, data_dir).line_history)
 
 
 def page_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's latest crawl, last fetch, page count and whether it posted any rows."""
     p = Pipeline(spark, data_dir)
     return markets.build_page_markets(p.landed.odds_pages, p.landed.markets)
 
 
 def odds_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page fetch: market, page number, and counts of games, tables, rows and unreadable odds cells."""
     p = Pipeline(spark, data_dir)
     return markets.build_odds_page_audit(p.landed.odds_pages, p.landed.markets)
 
 
 def unmatched_line_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players on current lines whose exact name matches no eligible player, so they get no forecast."""
     p = Pipeline(spark, data_dir)
     return audits.unmatched_line_players(p.prop_lines, p.eligible_players)
 
 
 def line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived lines settled against the box score of the game they were posted for."""
     p = Pipeline(spark, data_dir)
     return audits.line_outcomes(p.line_history, p.game_logs)
 
 
 def prediction_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, how often the model's side of the line matched the settled outcome (in-sample)."""
     p = Pipeline(spark, data_dir)
     return audits.prediction_hit_rate(audits.line_outcomes(p.line_history, p.game_logs),
                                       p.predictions)
@@ -125,35 +134,43 @@ def prediction_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_position_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible players listed at two or more positions (modelled once per position)."""
     return audits.multi_position_players(Pipeline(spark, data_dir).eligible_players)
 
 
 def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed season totals beside totals recomputed from the game logs."""
     p = Pipeline(spark, data_dir)
     return audits.totals_reconciliation(p.landed.player_totals, p.game_logs)
 
 
 def opponent_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opponent code parsed from matchups, the team id it resolves to, and its row count."""
     return audits.opponent_id_lookup(Pipeline(spark, data_dir).game_logs)
 
 
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's continuous runs of games with one team per season."""
     return audits.player_team_spells(Pipeline(spark, data_dir).game_logs)
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players (HyperLogLog) and exact rows per team and season."""
     return audits.approx_distinct_players(Pipeline(spark, data_dir).game_logs)
 
 
 def player_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-game averages of the twenty statistics per player, season and phase."""
     return audits.player_season_averages(Pipeline(spark, data_dir).game_logs)
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay of the box-score feed per game date: rows, late rows, longest delay."""
     return audits.feed_latency(Pipeline(spark, data_dir).landed.box_scores)
 
 
 def box_score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-games that arrived in several versions, with the statistics that changed."""
     return audits.box_score_revisions(Pipeline(spark, data_dir).landed.box_scores)
 
 
@@ -167,6 +184,7 @@ def box_score_quarantine(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def stat_quantiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each target per position."""
     return audits.stat_quantiles_by_position(Pipeline(spark, data_dir).timeline)
 
 
@@ -174,10 +192,12 @@ def stat_quantiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted category levels per position used to encode team, opponent and playoff flag."""
     return models.one_hot_levels(Pipeline(spark, data_dir).timeline)
 
 
 def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-position means of the 140 window features over past rows, used to fill gaps."""
     return models.impute_means(Pipeline(spark, data_dir).features)
 
 
@@ -194,6 +214,7 @@ def ridge_fit(spark: SparkSession, data_dir: str, target: str = "PTS",
 
 
 def ridge_loo_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out error per position, target and penalty, marking the chosen penalty."""
     p = Pipeline(spark, data_dir)
     return p.fitted.loo_table(spark, p.spec)
 
@@ -212,11 +233,13 @@ def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample R² of each stored model on its training rows."""
     p = Pipeline(spark, data_dir)
     return models.model_r2(p.predictions, p.model_table)
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample error summary of each target's predictions per player and position."""
     return audits.prediction_errors(Pipeline(spark, data_dir).predictions)
 
 
@@ -224,36 +247,44 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_edges(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k lines per market whose prediction is furthest above the line, relative to it."""
     return reports.build_top_k_edges(Pipeline(spark, data_dir).best_bet, k)
 
 
 def order_by_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-bet rows ranked within each market, most under-valued first."""
     return reports.build_order_by_edge(Pipeline(spark, data_dir).best_bet)
 
 
 def edge_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-bet rows labelled by which side of the line the prediction falls."""
     return reports.build_edge_side(Pipeline(spark, data_dir).best_bet)
 
 
 def best_bet_for_stat(spark: SparkSession, data_dir: str, stat: str = "PTS") -> DataFrame:
+    """Best-bet rows of one market."""
     return reports.best_bet_for_stat(Pipeline(spark, data_dir).best_bet, stat)
 
 
 def player_stat_series(spark: SparkSession, data_dir: str, player: str | None = None,
                        stat: str = "PTS") -> DataFrame:
+    """One player's actual and predicted series for one statistic."""
     return reports.player_stat_series(Pipeline(spark, data_dir).predicted_stats, player, stat)
 
 
 def distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct player names of the long report with their ordinal."""
     return reports.distinct_players(Pipeline(spark, data_dir).predicted_stats)
 
 
 def season_phase_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long-report point in every season-and-phase band containing its date."""
     p = Pipeline(spark, data_dir)
     return reports.season_phase_overlay(p.predicted_stats, p.season_cutoffs)
 
 
 def current_season_range(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Start of the current regular season and the reference date."""
     p = Pipeline(spark, data_dir)
     stop = F.lit(as_of).cast("date") if as_of is not None else p.as_of
     return reports.current_season_range(p.season_cutoffs, stop)

@@ -30,6 +30,7 @@ def future_rows(eligible: DataFrame, prop_lines: DataFrame, matchups: DataFrame,
 
 def build_timeline(game_logs: DataFrame, eligible: DataFrame, prop_lines: DataFrame,
                    matchups: DataFrame) -> DataFrame:
+    """Past games (FUTURE_GAME 0) and upcoming placeholders (FUTURE_GAME 1) in one table."""
     past = history_join(game_logs, eligible)
     # Partitioned like the history (by player), so the union keeps one partitioning
     # and the series windows need no second exchange of the history.
