@@ -12,11 +12,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs on any cluster size: adaptive execution coalesces
-# small shuffle partitions, splits skewed join partitions and turns joins with a
-# small measured side into broadcast joins at run time.
+# small shuffle partitions toward the advisory size, splits skewed join partitions
+# and turns joins with a small measured side into broadcast joins at run time. On a
+# large cluster set spark.sql.shuffle.partitions to about the shuffled bytes divided
+# by the advisory size; adaptive execution then merges what turns out small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -127,3 +127,20 @@ def test_line_history_appends_new_crawls_once(spark, sf001, scratch):
     again = markets.append_line_history(spark, L.odds_pages, L.markets, root)
     direct = markets.build_line_history(L.odds_pages, L.markets, spark)
     assert same_rows(full, direct) and same_rows(again, direct)
+
+
+def test_refresh_stops_on_a_failing_stage_and_resumes(spark, sf0001, scratch, monkeypatch):
+    import pytest
+    root = f"{scratch}/failing"
+    original = Pipeline.__dict__["upcoming_matchups"].func
+
+    def broken(self):
+        raise RuntimeError("pages unreadable")
+
+    monkeypatch.setattr(Pipeline, "upcoming_matchups", property(broken))
+    with pytest.raises(RuntimeError, match="pages unreadable"):
+        refresh.full_refresh(spark, sf0001, root)
+    assert refresh.finished_stages(spark, root) == ["eligible_players", "game_logs"]
+    monkeypatch.setattr(Pipeline, "upcoming_matchups", property(original))
+    refresh.full_refresh(spark, sf0001, root, stop_after="prop_lines")
+    assert refresh.finished_stages(spark, root) == refresh.STAGES[:4]
