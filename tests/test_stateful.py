@@ -144,3 +144,17 @@ def test_refresh_stops_on_a_failing_stage_and_resumes(spark, sf0001, scratch, mo
     monkeypatch.setattr(Pipeline, "upcoming_matchups", property(original))
     refresh.full_refresh(spark, sf0001, root, stop_after="prop_lines")
     assert refresh.finished_stages(spark, root) == refresh.STAGES[:4]
+
+
+def test_odds_stream_restart_keeps_lines(spark, sf001, scratch):
+    L = Landed(spark, sf001)
+    root = f"{scratch}/odds"
+    first = feeds.run_odds_pages_stream(spark, f"{sf001}/odds_pages.parquet", root, L.markets)
+    lines = feeds.lines_from_state(first, L.markets, L.line_snapshots)
+    again = feeds.run_odds_pages_stream(spark, f"{sf001}/odds_pages.parquet", root, L.markets)
+    assert again.version() == first.version()
+    expected = Pipeline(spark, sf001).lines_with_fallback
+    assert same_rows(lines, expected)
+    assert same_rows(feeds.lines_from_state(again, L.markets, L.line_snapshots), expected)
+    fixtures = feeds.matchups_from_state(again, spark)
+    assert same_rows(fixtures, Pipeline(spark, sf001).upcoming_matchups)
