@@ -8,6 +8,7 @@ upcoming placeholder last; each job returns one row per timeline row keyed by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast import schemas
 from courtcast.operators import windows as W
@@ -46,9 +47,14 @@ def recent_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_mean_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaussian-weighted mean of the four nearest earlier games."""
-    return _series(spark, data_dir,
-                   [W.recent_mean_gaussian(s).alias(f"{s}_RECENT_G") for s in STATS])
+    """Gaussian-weighted mean of the four nearest earlier games.
+
+    The four lags of each statistic are window functions evaluated once; the
+    weighted mean is arithmetic on them in a second projection.
+    """
+    lags = _series(spark, data_dir, [W.lag_k(s, k).alias(f"{s}_L{k}") for s in STATS for k in (1, 2, 3, 4)])
+    return lags.select(*KEY, *[W.gaussian_from_lags([F.col(f"{s}_L{k}") for k in (1, 2, 3, 4)]).alias(
+        f"{s}_RECENT_G") for s in STATS])
 
 
 def prev_vs_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
