@@ -206,7 +206,12 @@ def prediction_hit_rate(outcomes: DataFrame, predictions: DataFrame) -> DataFram
     counted = joined.select("STAT", side.alias("side"), "OUTCOME").where(F.col("side").isNotNull())
     g = counted.groupBy("STAT").agg(F.count(F.lit(1)).alias("n"),
                                     F.count(F.when(F.col("side") == F.col("OUTCOME"), 1)).alias("hits"))
-    return g.withColumn("hit_rate", F.when(F.col("n") > 0, F.col("hits") / F.col("n")))
+    # Every single market gets a row; one with nothing settled has n 0 and no rate.
+    every = outcomes.sparkSession.createDataFrame([(t,) for t in schemas.TARGETS], "STAT string")
+    out = every.join(g, "STAT", "left").select(
+        "STAT", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
+    return out.withColumn("hit_rate", F.when(F.col("n") > 0, F.col("hits") / F.col("n")))
 
 
 # Reference SQL (DuckDB) for the audits.

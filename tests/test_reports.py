@@ -84,3 +84,19 @@ def test_flip_names_and_json_records(spark, scratch):
     assert back.exceptAll(ps).count() == 0 and ps.exceptAll(back).count() == 0
     nulls = spark.read.text(f"{scratch}/report").where(F.col("value").contains('"VALUE":null'))
     assert nulls.count() == 12
+
+
+def test_prediction_hit_rate_every_market(spark):
+    # Made-up settled lines for the test. Ann's averaged prediction is 13: a miss at 11.5,
+    # a hit at 14.5, a push that is not counted, and a REB line equal to the prediction.
+    outcomes = spark.createDataFrame(
+        [(1, "PTS", "Ann", D1, 11.5, 10.0, "UNDER"), (2, "PTS", "Ann", D1, 14.5, 10.0, "UNDER"),
+         (3, "PTS", "Ann", D1, 10.0, 10.0, "PUSH"), (1, "REB", "Ann", D1, 13.0, 10.0, "UNDER"),
+         (1, "PA", "Ann", D1, 20.0, 25.0, "OVER")],
+        "crawl_id long, STAT string, PLAYER string, GAME_DATE date, LINE double, ACTUAL double, OUTCOME string")
+    rate = {r.STAT: (r.n, r.hits, r.hit_rate) for r in
+            audits.prediction_hit_rate(outcomes, predictions(spark)).collect()}
+    assert set(rate) == set(schemas.TARGETS)
+    assert rate["PTS"] == (2, 1, 0.5)
+    assert rate["REB"] == (0, 0, None)
+    assert rate["AST"] == (0, 0, None)
