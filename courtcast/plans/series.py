@@ -114,3 +114,20 @@ FEATURES_CTE_SQL = TIMELINE_CTE_SQL + ", features AS (SELECT *, " + ", ".join(
     + [f"lag({s}, 1) OVER ({_WO}) AS {s}_PREV_VS_OPP" for s in STATS]
     + [f"avg({s}) OVER ({_WO} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS {s}_PREV3_VS_OPP"
        for s in STATS]) + " FROM timeline)"
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's 140 window features beside each timeline row's key.
+
+    Lags 1-3, prior career mean, Gaussian recent mean, and the previous and
+    last-three meetings with the same opponent, for each of the 20 statistics.
+    """
+    from courtcast.plans.models import build_feature_table
+    from courtcast.plans.pipeline import Pipeline
+    features = build_feature_table(Pipeline(spark, data_dir).timeline)
+    return features.select(*KEY, *schemas.window_feature_names())
+
+
+# Reference SQL (DuckDB): the 140 window features per timeline row.
+FEATURE_TABLE_SQL = FEATURES_CTE_SQL + " SELECT " + ", ".join(
+    KEY + schemas.window_feature_names()) + " FROM features"
