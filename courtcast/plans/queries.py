@@ -17,21 +17,42 @@ from courtcast.plans.pipeline import Pipeline
 from courtcast.sources import pages as P
 
 # ---------------------------------------------------------------- landing stages
+# Stage jobs write their table (into ``path``, or a new folder under the session's
+# checkpoint folder) and return it read back from storage.
 
 
-def eligible_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roster of regular players by position for the latest season."""
-    return Pipeline(spark, data_dir).eligible_players
+def _written(df: DataFrame, path: str | None, name: str, fmt: str = "parquet") -> DataFrame:
+    spark = df.sparkSession
+    target = path or _fresh(spark, name)
+    if fmt == "json":
+        from courtcast.sources.records import read_json_records, write_json_records
+        write_json_records(df, target)
+        return read_json_records(spark, target, df.schema)
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
-def game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of each player's game with phase, opponent code and id."""
-    return Pipeline(spark, data_dir).game_logs
+def eligible_players(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Roster of regular players by position for the latest season, written as a table."""
+    return _written(Pipeline(spark, data_dir).eligible_players, path, "eligible_players")
 
 
-def upcoming_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's next listed opponent and date from the latest points pages."""
-    return Pipeline(spark, data_dir).upcoming_matchups
+def game_logs(spark: SparkSession, data_dir: str, root: str | None = None, seasons=None) -> DataFrame:
+    """Latest version of each player's game with phase, opponent code and id.
+
+    Written into a store partitioned by season and phase; only the partitions of the
+    seasons processed are replaced.
+    """
+    from courtcast.plans import refresh, upserts
+    p = Pipeline(spark, data_dir)
+    store = upserts.game_log_store(spark, root or _fresh(spark, "game_logs"))
+    refresh.write_game_logs(store, p.landed.box_scores, p.landed.teams, seasons)
+    return upserts.read_game_logs(store)
+
+
+def upcoming_matchups(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Each team's next listed opponent and date from the latest points pages, written."""
+    return _written(Pipeline(spark, data_dir).upcoming_matchups, path, "upcoming_matchups")
 
 
 def lines_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,34 +60,46 @@ def lines_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir).lines_with_fallback
 
 
-def prop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row of line and prices per player across the eleven markets."""
-    return Pipeline(spark, data_dir).prop_lines
+def prop_lines(spark: SparkSession, data_dir: str, path: str | None = None,
+               snapshot: str | None = None) -> DataFrame:
+    """One wide row of line and prices per player across the eleven markets.
+
+    First replaces the stored snapshot of each freshly posted market (keeping the
+    others), then writes the wide table.
+    """
+    from courtcast.plans import refresh
+    p = Pipeline(spark, data_dir)
+    refresh.write_market_snapshot(spark, p.landed.odds_pages, p.landed.markets,
+                                  p.landed.line_snapshots, snapshot or _fresh(spark, "market_snapshot"))
+    return _written(p.prop_lines, path, "prop_lines")
+
 
+def timeline(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Eligible players' history plus one placeholder per upcoming game with a line, written."""
+    return _written(Pipeline(spark, data_dir).timeline, path, "timeline")
 
-def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible players' history plus one placeholder per upcoming game with a line."""
-    return Pipeline(spark, data_dir).timeline
 
+def predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Timeline with six predictions from per-position cross-validated ridge models.
 
-def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timeline with six predictions from per-position cross-validated ridge models."""
-    return Pipeline(spark, data_dir).predictions
+    The fitted model table is stored first; the predictions are written as a table.
+    """
+    return _written(Pipeline(spark, data_dir).predictions, path, "predictions")
 
 
-def predicted_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long actual-versus-predicted report averaged over positions."""
-    return Pipeline(spark, data_dir).predicted_stats
+def predicted_stats(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Long actual-versus-predicted report, written as JSON records keeping null fields."""
+    return _written(Pipeline(spark, data_dir).predicted_stats, path, "predicted_stats", "json")
 
 
-def best_bet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upcoming game and market: prediction, line, prices and relative edge."""
-    return Pipeline(spark, data_dir).best_bet
+def best_bet(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per upcoming game and market: prediction, line, prices and relative edge, written."""
+    return _written(Pipeline(spark, data_dir).best_bet, path, "best_bet")
 
 
-def season_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last game date of each season and phase in the history."""
-    return Pipeline(spark, data_dir).season_cutoffs
+def season_cutoffs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """First and last game date of each season and phase in the history, written."""
+    return _written(Pipeline(spark, data_dir).season_cutoffs, path, "season_cutoffs")
 
 
 # ---------------------------------------------------------------- line analytics
