@@ -39,3 +39,11 @@ def test_report_views(spark):
     sides = {r.PLAYER_NAME: r.SIDE for r in reports.build_edge_side(bb).where("STAT = 'PTS'").collect()}
     assert sides == {"A": "UNDER", "B": "OVER", "C": None, "D": "OVER", "É": "UNDER"}
     assert reports.best_bet_for_stat(bb, "PR").count() == 1
+
+
+def test_both_reads_share_one_range_exchange(spark):
+    """Slice offsets and row ids must come from the same shuffle output."""
+    df = spark.range(3000).select((F.col("id") % 3).cast("string").alias("g"), F.rand(3).alias("v"))
+    out = ordinal_within(df, ["g"], [F.col("v").asc()])
+    out.collect()
+    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
