@@ -158,3 +158,41 @@ def test_odds_stream_restart_keeps_lines(spark, sf001, scratch):
     assert same_rows(feeds.lines_from_state(again, L.markets, L.line_snapshots), expected)
     fixtures = feeds.matchups_from_state(again, spark)
     assert same_rows(fixtures, Pipeline(spark, sf001).upcoming_matchups)
+
+
+def _arrivals(spark, df, order, parts, folder):
+    """Split a landed table into ``parts`` arrival files (made up for the test) in ``folder``."""
+    tagged = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
+    names = []
+    for i in range(1, parts + 1):
+        out = f"{folder}_tmp{i}"
+        tagged.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(out)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        names.append((f"{out}/{part}", f"arrival{i}.parquet"))
+    os.makedirs(folder)
+    return names
+
+
+def test_best_bet_stream_recomputes_when_input_arrives(spark, sf0001, scratch):
+    from courtcast.sources.versioned import VersionedTable
+    from courtcast.streaming import report
+    L = Landed(spark, sf0001)
+    box_dir, page_dir = f"{scratch}/box", f"{scratch}/pages"
+    box_files = _arrivals(spark, L.box_scores, ["ingested_at", "PLAYER_ID", "GAME_ID"], 2, box_dir)
+    page_files = _arrivals(spark, L.odds_pages, ["fetched_at", "url"], 2, page_dir)
+    os.link(box_files[0][0], f"{box_dir}/{box_files[0][1]}")
+    os.link(page_files[0][0], f"{page_dir}/{page_files[0][1]}")
+    root = f"{scratch}/bb"
+    report.run_best_bet_stream(spark, sf0001, root, box_scores_path=box_dir, pages_path=page_dir)
+    first_tokens = VersionedTable(spark, f"{root}/best_bet", None).tokens()
+    os.link(box_files[1][0], f"{box_dir}/{box_files[1][1]}")
+    os.link(page_files[1][0], f"{page_dir}/{page_files[1][1]}")
+    final = report.run_best_bet_stream(spark, sf0001, root, box_scores_path=box_dir, pages_path=page_dir)
+    tokens = VersionedTable(spark, f"{root}/best_bet", None).tokens()
+    assert len(first_tokens) == 1 and len(tokens) == 2
+    direct = Pipeline(spark, sf0001).best_bet
+    key = ["PLAYER_NAME", "GAME_DATE", "STAT"]
+    j = final.alias("a").join(direct.alias("b"), key)
+    assert final.count() == direct.count() == j.count()
+    assert j.where(~F.col("a.LINE").eqNullSafe(F.col("b.LINE"))).count() == 0
+    assert j.where(F.abs(F.col("a.PREDICT") - F.col("b.PREDICT")) > 1e-6).count() == 0
