@@ -7,6 +7,8 @@ session and never invent a machine-local folder of their own.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,23 +43,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails if none is set."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder with "
-            "SparkContext.setCheckpointDir or the spark.checkpoint.dir setting")
-    return d.rstrip("/")
+    """The shared checkpoint folder of the session.
 
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
+    A local session without one gets a fresh temporary folder. On a cluster executors and
+    driver share no local folder, so there the setting is required.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            folder = tempfile.mkdtemp(prefix="run-")
+        if not folder:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder with "
+                "SparkContext.setCheckpointDir or the spark.checkpoint.dir setting")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
