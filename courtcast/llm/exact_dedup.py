@@ -43,7 +43,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.xxhash64(normalised(F.substring(text_col, 1, PREFIX_CHARS))).alias("prefix")), "text-lengths")
     alike = stored(repeated(repeated(measured, ["length"]), ["length", "prefix"]), "texts-alike")
     hashed = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col))
-                    .join(alike.select("id").distinct(), "id", "left_semi")
+                    .join(alike.select("id").distinct().hint("merge"), "id", "left_semi")
                     .select("id", F.sha2(text, 256).alias("full")), "text-hashes")
     groups = hashed.groupBy("full").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return hashed.join(stored(groups.where("group_size > 1"), "copy-groups"), "full").drop("full")
