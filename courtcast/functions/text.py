@@ -2,26 +2,15 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NBSP = " "
 UNICODE_MINUS = "−"
 
-# Character references decoded in cell text, as (entity, character). "&amp;" is
-# decoded last so that "&amp;lt;" becomes "&lt;" and not "<".
-ENTITIES = [
-    ("&nbsp;", NBSP),
-    ("&#160;", NBSP),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#34;", '"'),
-    ("&#39;", "'"),
-    ("&#x27;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
+NAMED = sorted({**name2codepoint, "apos": 39}.items())
 
 
 def strip_tags(c: Column) -> Column:
@@ -29,9 +18,22 @@ def strip_tags(c: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    for ent, ch in ENTITIES:
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
+    """Named, decimal and hexadecimal character references as characters; unknown ones stay.
+
+    "&amp;" is decoded last, so that "&amp;lt;" becomes "&lt;" and not "<".
+    """
+    named = F.create_map(*[F.lit(x) for name, code in NAMED for x in (name, chr(code))])
+
+    def character(ref: Column) -> Column:
+        number = F.when(ref.rlike("^#[xX]"), F.conv(F.substring(ref, 3, 8), 16, 10)).otherwise(F.substring(ref, 2, 9))
+        code = F.lpad(F.hex(number.try_cast("bigint")), 8, "0")
+        return F.when(ref.startswith("#"), F.decode(F.unhex(code), "UTF-32")).otherwise(named[ref])
+
+    found = F.array_distinct(F.regexp_extract_all(c, F.lit(r"&(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"), F.lit(1)))
+    ordered = F.concat(F.array_remove(found, "amp"), F.filter(found, lambda r: r == "amp"))
+    decoded = F.aggregate(ordered, c, lambda text, ref: F.replace(
+        text, F.concat(F.lit("&"), ref, F.lit(";")), F.coalesce(character(ref), F.concat(F.lit("&"), ref, F.lit(";")))))
+    return F.when(F.contains(c, F.lit("&")), decoded).otherwise(c)
 
 
 def squash_spaces(c: Column) -> Column:

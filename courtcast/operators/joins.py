@@ -1,24 +1,11 @@
-"""Join helpers that broadcast only sides of a known, bounded size."""
+"""Join helpers that broadcast only sides whose size never grows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count shipped whole to every task when the size is checked at run time.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def fixed_dimension(df: DataFrame) -> DataFrame:
     """Mark a dimension whose size never grows with the data (teams, markets)."""
     return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``limit`` rows, counted now.
-
-    Meant for sides that are already materialised (checkpointed or written), so the
-    count is cheap; beyond the limit the planner's shuffle join is used instead.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

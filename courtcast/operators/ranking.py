@@ -6,7 +6,8 @@ rows are range-partitioned and sorted on (group, order), so a group may span
 many tasks. Each task's rows get consecutive ids (monotonically_increasing_id
 counts up within a partition); a small table of per-(task, group) counts and
 first ids, whose size is tasks × groups, gives every slice its offset, and the
-ordinal is offset + position within the slice.
+ordinal is offset + position within the slice. The sorted rows are written once and both
+reads start from that table: two range shuffles of the same rows may cut them differently.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.session import scratch_path
+
 
 def ordinal_within(df: DataFrame, group: list[str], order: list[Column], name: str = "ordinal",
                    partitions: int | None = None) -> DataFrame:
@@ -26,8 +29,10 @@ def ordinal_within(df: DataFrame, group: list[str], order: list[Column], name: s
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id())
+    path = scratch_path(spark, "ranked")
+    ranged.withColumn("_task", F.spark_partition_id()).withColumn(
+        "_row", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
     slices = tagged.groupBy("_task", *group).agg(F.min("_row").alias("_first"),
                                                   F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

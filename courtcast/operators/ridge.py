@@ -259,12 +259,10 @@ def gram_statistics(train: DataFrame, designs: dict, spec: RidgeSpec) -> list:
     cols = [spec.group] + spec.numeric + spec.categoricals + spec.targets
     rows = train.select(*cols)
     tasks = rows.rdd.getNumPartitions()
-    # Few tasks: one merge step. Many: √tasks buckets, so neither merge step holds
-    # more than about √tasks partials of one group.
-    buckets = 1 if tasks <= 16 else int(math.ceil(math.sqrt(tasks)))
+    # √tasks buckets, so neither merge step holds more than about √tasks partials of one group.
+    buckets = math.ceil(math.sqrt(tasks))
     partials = rows.mapInPandas(_gram_partials(designs, spec, buckets), GRAM_SCHEMA)
-    if buckets > 1:
-        partials = partials.groupBy("grp", "pattern", "bucket").applyInPandas(_sum_partials, GRAM_SCHEMA)
+    partials = partials.groupBy("grp", "pattern", "bucket").applyInPandas(_sum_partials, GRAM_SCHEMA)
     return partials.groupBy("grp", "pattern").applyInPandas(_sum_partials, GRAM_SCHEMA).collect()
 
 

@@ -18,12 +18,17 @@ SERIES_PARTITION = ["POSITION", "PLAYER_ID"]
 SERIES_ORDER = ["GAME_DATE", "FUTURE_GAME", "GAME_ID"]
 
 
+def _dates_first(order) -> list[Column]:
+    """Rising order with nulls last: a game without a date comes after all others."""
+    return [F.col(c).asc_nulls_last() for c in order]
+
+
 def series_window(partition=SERIES_PARTITION, order=SERIES_ORDER):
-    return Window.partitionBy(*partition).orderBy(*order)
+    return Window.partitionBy(*partition).orderBy(*_dates_first(order))
 
 
 def opponent_window(partition=SERIES_PARTITION, order=SERIES_ORDER, opponent="OPPONENT"):
-    return Window.partitionBy(*partition, opponent).orderBy(*order)
+    return Window.partitionBy(*partition, opponent).orderBy(*_dates_first(order))
 
 
 def gaussian_weights(n: int = 4, std: float = 3.0) -> list[float]:

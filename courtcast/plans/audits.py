@@ -60,7 +60,7 @@ def player_team_spells(game_logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"))
 
 
-def approx_distinct_players(game_logs: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_players(game_logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct players per team and season (mergeable partials)."""
     return game_logs.groupBy("TEAM_ABBREVIATION", "SEASON_ID").agg(
         F.approx_count_distinct("PLAYER_ID", rsd).cast("double").alias("players_est"),

@@ -231,7 +231,7 @@ def build_page_markets(pages: DataFrame, markets: DataFrame) -> DataFrame:
     out = markets.select("STAT", "slug").join(fetched, "STAT", "left").join(posted, "STAT", "left")
     return out.select("STAT", "slug", "crawl_id", "fetched_at",
                       F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages"),
-                      F.coalesce(F.col("posted"), F.lit(False)).alias("posted"))
+                      "posted")
 
 
 def build_odds_page_audit(pages: DataFrame, markets: DataFrame) -> DataFrame:
@@ -456,7 +456,7 @@ PAGE_MARKETS_SQL = f"""WITH ok AS (
 ), later AS (SELECT * FROM cur QUALIFY row_number() OVER (PARTITION BY STAT, url ORDER BY fetched_at DESC) = 1
 ), posted AS (SELECT STAT, bool_or({_BODY_ROWS} > 0) AS posted FROM later GROUP BY STAT)
 SELECT m.STAT, m.slug, a.crawl_id, a.fetched_at, coalesce(a.pages, 0) AS pages,
-       coalesce(p.posted, false) AS posted
+       p.posted
 FROM markets m LEFT JOIN agg a USING (STAT) LEFT JOIN posted p USING (STAT)"""
 
 ODDS_PAGE_AUDIT_SQL = """WITH pages AS (
@@ -492,13 +492,21 @@ def line_history_store(spark: SparkSession, root: str):
 
 
 def append_line_history(spark: SparkSession, pages: DataFrame, markets: DataFrame, root: str) -> DataFrame:
-    """Append the crawls not yet in the stored history, then read the whole history.
+    """Bring the stored history up to date with ``pages``, then read the whole history.
 
-    Crawls already stored are left untouched, so a rerun appends nothing twice.
+    Each commit notes how many fetches every crawl had and when the last one was. A crawl
+    whose note differs, because it is new or pages of it came later, is read again and
+    replaces what was stored for it; the others are left untouched.
     """
     store = line_history_store(spark, root)
-    entry = store.latest()
-    stored = sorted(int(p.split("=", 1)[1]) for p in (entry["manifest"] if entry else {}))
-    new_pages = pages.where(~F.col("crawl_id").isin(stored)) if stored else pages
-    store.commit(build_line_history(new_pages, markets, spark))
+    noted = {note for token in store.tokens() for note in token.split()}
+    fetches = pages.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("fetched_at")).alias("last")).collect()
+    new = {r.crawl_id: f"{r.crawl_id}:{r.n}:{r.last}" for r in fetches}
+    new = {crawl: note for crawl, note in new.items() if note not in noted}
+    if new:
+        changed = pages.where(F.col("crawl_id").isin(sorted(new)))
+        store.commit(build_line_history(changed, markets, spark),
+                     replaces=[store.partition_path({"crawl_id": crawl}) for crawl in new],
+                     token=" ".join(sorted(new.values())))
     return store.read()

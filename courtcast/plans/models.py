@@ -65,14 +65,9 @@ def one_hot_levels(features: DataFrame, spec: ridge.RidgeSpec | None = None) ->
 
 def model_r2(predictions: DataFrame, models: DataFrame) -> DataFrame:
     """In-sample R² of each (position, target) model on its training rows."""
-    parts = []
-    for t in schemas.TARGETS:
-        parts.append(predictions.where((F.col("FUTURE_GAME") == 0) & F.col(t).isNotNull()).select(
-            "POSITION", F.lit(t).alias("target"), F.col(t).alias("y"),
-            F.col(f"{t}_PREDICT").alias("p")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    values = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("y"), F.col(f"{t}_PREDICT").alias("p"))
+                       for t in schemas.TARGETS])
+    rows = predictions.where(F.col("FUTURE_GAME") == 0).select("POSITION", F.inline(values)).where("y IS NOT NULL")
     g = rows.groupBy("POSITION", "target").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("y") - F.col("p")) ** 2).alias("mse"),

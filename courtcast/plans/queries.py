@@ -257,10 +257,14 @@ def model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir).model_table
 
 
-def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every timeline row from the stored model table, without refitting."""
+def model_score(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Scores every timeline row from the model table at ``models_path``, without refitting.
+
+    Without a path the models are fitted and stored first.
+    """
+    from courtcast.plans.refresh import stored_models
     p = Pipeline(spark, data_dir)
-    stored = p.model_table
+    stored = stored_models(spark, models_path) if models_path else p.model_table
     scored = ridge.score(p.features, stored, p.spec)
     return scored.select(*schemas.SERIES_KEY, *[f"{t}_PREDICT" for t in schemas.TARGETS])
 
@@ -307,7 +311,8 @@ def player_stat_series(spark: SparkSession, data_dir: str, player: str | None =
 
 def distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct player names of the long report with their ordinal."""
-    return reports.distinct_players(Pipeline(spark, data_dir).predicted_stats)
+    # The report has a row for every player of the timeline, so no model is needed to name them.
+    return reports.distinct_players(Pipeline(spark, data_dir).timeline)
 
 
 def season_phase_overlay(spark: SparkSession, data_dir: str) -> DataFrame:

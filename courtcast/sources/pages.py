@@ -3,7 +3,7 @@
 A page row is split into its tables and game blocks inside one projection, so
 parsing is a narrow, per-row step: no shuffle, no Python, no HTML library.
 Limits: flat tables with one header row, no row or column spans, and the common
-character references of ``functions.text.ENTITIES``.
+character references of ``functions.text.decode_entities``.
 """
 
 from __future__ import annotations

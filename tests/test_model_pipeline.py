@@ -105,3 +105,13 @@ def test_ridge_fit_fixed_penalty_matches_numpy(spark, sf0001):
         assert r.n == len(y)
         assert r.coef == pytest.approx(list(beta), abs=1e-6)
         assert r.intercept == pytest.approx(ym - xm @ beta, abs=1e-6)
+
+
+def test_scoring_from_a_stored_table_fits_nothing(spark, sf0001, scratch, monkeypatch):
+    from courtcast.plans import queries
+    from courtcast.plans.pipeline import Pipeline
+    queries.model_fit(spark, sf0001).write.parquet(f"{scratch}/models")
+    fitted = queries.model_score(spark, sf0001)
+    want = {tuple(r) for r in fitted.collect()}
+    monkeypatch.setattr(Pipeline, "fitted", property(lambda self: 1 / 0))
+    assert {tuple(r) for r in queries.model_score(spark, sf0001, f"{scratch}/models").collect()} == want

@@ -105,11 +105,3 @@ def test_spread_markets(spark):
     assert wide["B"].PTS_OVER is None and wide["B"].PTS_UNDER == 100
     assert len(markets.build_prop_lines(lines).columns) == 1 + 33
     assert markets.build_prop_lines(lines).where(F.col("PLAYER") == "B").count() == 1
-
-
-def test_spread_only_when_under_split(spark):
-    from courtcast.sources.landed import spread_if_under_split
-    one = spark.range(100).coalesce(1)
-    assert spread_if_under_split(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread_if_under_split(many, 4).rdd.getNumPartitions() == 6

@@ -41,9 +41,12 @@ def test_report_views(spark):
     assert reports.best_bet_for_stat(bb, "PR").count() == 1
 
 
-def test_both_reads_share_one_range_exchange(spark):
-    """Slice offsets and row ids must come from the same shuffle output."""
-    df = spark.range(3000).select((F.col("id") % 3).cast("string").alias("g"), F.rand(3).alias("v"))
-    out = ordinal_within(df, ["g"], [F.col("v").asc()])
-    out.collect()
-    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+def test_ranks_have_no_gaps_with_payload_columns(spark):
+    """Columns that only one side needs must not change how rows are cut into tasks."""
+    df = spark.range(20000).select((F.col("id") % 3).cast("string").alias("g"), F.rand(3).alias("v"),
+                                   F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+                                   F.rand(4).alias("other")).repartition(7)
+    ranks = ordinal_within(df, ["g"], [F.col("v").asc()], partitions=8).groupBy("g").agg(
+        F.min("ordinal").alias("low"), F.max("ordinal").alias("high"),
+        F.count_distinct("ordinal").alias("distinct"), F.count(F.lit(1)).alias("n")).collect()
+    assert all(r.low == 1 and r.high == r.distinct == r.n for r in ranks)

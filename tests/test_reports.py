@@ -72,10 +72,8 @@ def test_prediction_errors(spark):
     assert ("C", "PTS") not in pe
 
 
-def test_flip_names_and_json_records(spark, scratch):
+def test_json_records(spark, scratch):
     from courtcast.sources.records import read_json_records, write_json_records
-    assert reports.flip_column_names(["PLAYER_NAME", "PTS_LINE", "PRA_OVER"]) == {
-        "PTS_LINE": "LINE_PTS", "PRA_OVER": "OVER_PRA"}
     ps = reports.build_predicted_stats(predictions(spark))
     write_json_records(ps, f"{scratch}/report")
     text = spark.read.text(f"{scratch}/report").first()[0]

@@ -85,3 +85,12 @@ def test_url_param(spark):
 def test_format_game_date(spark):
     df = spark.createDataFrame([(dt.date(2025, 3, 2),), (None,)], "d date")
     assert [r[0] for r in df.select(S.format_game_date(F.col("d"))).collect()] == ["2025-03-02", None]
+
+
+def test_character_references(spark):
+    from courtcast.functions import text as X
+    # Made-up cell texts.
+    rows = [("Jos&#233; &eacute;&#xE9; &#39;x&apos;", "José éé 'x'"), ("&amp;lt; &lt;", "&lt; <"), ("&nosuch; & b", "&nosuch; & b"),
+            (None, None), ("", "")]
+    df = spark.createDataFrame(rows, "raw string, want string")
+    assert [r[0] for r in df.select(X.decode_entities(F.col("raw"))).collect()] == [want for _, want in rows]

@@ -196,3 +196,20 @@ def test_best_bet_stream_recomputes_when_input_arrives(spark, sf0001, scratch):
     assert final.count() == direct.count() == j.count()
     assert j.where(~F.col("a.LINE").eqNullSafe(F.col("b.LINE"))).count() == 0
     assert j.where(F.abs(F.col("a.PREDICT") - F.col("b.PREDICT")) > 1e-6).count() == 0
+
+
+def test_upsert_takes_in_rows_that_arrive_after_the_first_run(spark, sf0001, scratch):
+    L = Landed(spark, sf0001)
+    cut = L.box_scores.select(F.percentile_approx(F.unix_micros("ingested_at"), 0.7)).first()[0]
+    upserts.run_upsert(spark, L.box_scores.where(F.unix_micros("ingested_at") <= cut), L.teams, f"{scratch}/late")
+    full = upserts.run_upsert(spark, L.box_scores, L.teams, f"{scratch}/late")
+    assert same_rows(full, landing.build_game_logs(L.box_scores, L.teams))
+
+
+def test_line_history_takes_in_pages_that_arrive_late(spark, sf001, scratch):
+    from courtcast.plans import markets
+    L = Landed(spark, sf001)
+    early = L.odds_pages.where(F.abs(F.hash("url")) % 2 == 0)
+    markets.append_line_history(spark, early, L.markets, f"{scratch}/history")
+    full = markets.append_line_history(spark, L.odds_pages, L.markets, f"{scratch}/history")
+    assert same_rows(full, markets.build_line_history(L.odds_pages, L.markets, spark))
