@@ -3,8 +3,9 @@
 Documents are sets of five-word shingles. Documents with the same set are merged first,
 so a text with many copies counts once. The others meet in the buckets of their signature
 bands. Within a bucket documents are compared with a few leaders before any others, and
-only while they belong to different components, so a large group of near copies costs
-comparisons in proportion to its size and not to its square.
+only while they belong to different components, so a large group of near copies makes
+few rows. Documents that no leader joins to the rest are compared block by block inside
+the tasks, with signatures long enough that hardly any pair below the threshold leaves them.
 
 A candidate pair's signatures are compared in batches. A pair is dropped as soon as the
 posterior probability that its similarity reaches the threshold falls below
@@ -34,8 +35,10 @@ THRESHOLD_PERCENT = 85
 BANDS, ROWS = 25, 6  # a pair at the threshold shares no band with probability 7e-6
 BATCH = 30
 MISS_PROBABILITY = 1e-7
-LEADERS = (1, 8, None)  # compared with the rest of a bucket, round by round; None: all documents
-_MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+LEADERS = (1, 8)  # documents compared with the rest of their bucket, round by round
+LONG = 1024  # values of the long signatures that tell apart what is left in a bucket
+BLOCK = 512
+_MULTIPLIERS = mix(np.arange(1, max(BANDS * ROWS, LONG) + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: list[bytes | None]) -> Iterator[np.ndarray]:
@@ -64,7 +67,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 if len(full):
                     values, starts = np.concatenate(sets), np.cumsum(size[full]) - size[full]
                     key[full] = np.add.reduceat(mix(values), starts)
-                    for k, by in enumerate(_MULTIPLIERS):
+                    for k, by in enumerate(_MULTIPLIERS[:BANDS * ROWS]):
                         found[full, k] = np.minimum.reduceat(values * by, starts) >> np.uint64(32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sets)), pa.array(size, pa.int64()), pa.array(key.view(np.int64)),
@@ -76,14 +79,14 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         sign, f"id {id_type}, n_shingles long, set_key long, signature binary")
 
 
-def fewest_matches(threshold: float, miss: float = MISS_PROBABILITY) -> dict[int, int]:
+def fewest_matches(threshold: float, compared: range, miss: float = MISS_PROBABILITY) -> dict[int, int]:
     """After n compared values: the fewest matches that keep a pair.
 
     With a uniform prior and m matches in n the chance of a similarity of at least t is
     the sum over j <= m of C(n + 1, j) t^j (1 - t)^(n + 1 - j).
     """
     bounds = {}
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in compared:
         chance, m = 0.0, -1
         while chance < miss:
             m += 1
@@ -94,7 +97,7 @@ def fewest_matches(threshold: float, miss: float = MISS_PROBABILITY) -> dict[int
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose signatures do not rule the threshold out."""
-    bounds = fewest_matches(threshold)
+    bounds = fewest_matches(threshold, range(BATCH, BANDS * ROWS + 1, BATCH))
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,24 +141,71 @@ def full_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) ->
     return texts.mapInArrow(collect, f"id {id_type}, shingles array<long>").dropDuplicates(["id"])
 
 
-def bucket_pairs(shared: DataFrame, labels: DataFrame | None, leaders: int | None) -> DataFrame:
+def split_buckets(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """bucket, id and component of the rows in buckets that hold several components."""
+    rows = (shared.join(labels.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("component", F.coalesce("component", "id")))
+    split = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count(F.lit(1)).alias("n")).where("low <> high")
+    return stored(rows.join(stored(split.select("bucket", "n"), "split-buckets"), "bucket"), "split-bucket-rows")
+
+
+def leader_pairs(rows: DataFrame, leaders: int) -> DataFrame:
     """Pairs of each bucket's leaders with its other documents, where components differ."""
-    rows = shared.withColumn("component", F.col("id"))
-    if labels is not None:
-        rows = (shared.join(labels.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-        split = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        rows = stored(rows.join(stored(split.where("low <> high").select("bucket"), "split-buckets"),
-                                "bucket", "left_semi"), "split-bucket-rows")
-    ahead = rows.select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    if leaders is not None:
-        slot = F.pmod(F.xxhash64("a"), F.lit(leaders))
-        first = ahead.groupBy("bucket", slot.alias("slot")).agg(F.min_by(F.struct("a", "of_a"), "a").alias("first"))
-        ahead = stored(first.select("bucket", "first.*"), "bucket-leaders")
-    pairs = rows.join(ahead, "bucket").where("component <> of_a")
+    slot = F.pmod(F.xxhash64("id"), F.lit(leaders))
+    first = rows.groupBy("bucket", slot.alias("slot")).agg(
+        F.min_by(F.struct(F.col("id").alias("a"), F.col("component").alias("of_a")), "id").alias("first"))
+    pairs = rows.join(stored(first.select("bucket", "first.*"), "bucket-leaders"), "bucket").where("component <> of_a")
     return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
+def long_signatures(sets: DataFrame) -> DataFrame:
+    """id and LONG one-byte MinHash values of each shingle set."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = []
+            for shingles in batch.column(1):
+                values = shingles.values.to_numpy().view(np.uint64)
+                least = [(values[k:k + 64, None] * _MULTIPLIERS[None, :LONG]).min(0) for k in range(0, len(values), 64)]
+                signed.append((np.min(least, 0) >> np.uint64(32)).astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed, pa.binary())], ["id", "long"])
+
+    return sets.mapInArrow(sign, f"id {sets.schema['id'].dataType.simpleString()}, long binary")
+
+
+def remaining_pairs(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs (a, b) among all documents of a bucket that are in different components.
+
+    A bucket is cut into parts of about BLOCK documents, and each task compares two parts. A
+    pair that meets in several buckets is reported by the first of them.
+    """
+    least = fewest_matches(threshold, range(LONG, LONG + 1))[LONG]
+    parts = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), parts)
+    signed = long_signatures(sets).join(rows.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+    dealt = (rows.withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     "part", "id", "component")
+             .join(stored(signed, "long-signatures"), "id"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component, part = (block[name].to_numpy() for name in ("id", "component", "part"))
+        signed = np.frombuffer(b"".join(block["long"].to_pylist()), np.uint8).reshape(-1, LONG)
+        buckets, here = [set(own) for own in block["buckets"].to_pylist()], block["bucket"][0].as_py()
+        crossing = block["low"][0].as_py() != block["high"][0].as_py()
+        found = []
+        for i in range(len(ids)):
+            with_ = np.flatnonzero((component != component[i]) & (ids > ids[i]) & ((part != part[i]) | (not crossing)))
+            near = with_[(signed[with_] == signed[i]).sum(1) >= least]
+            near = np.array([j for j in near if min(buckets[i] & buckets[j]) == here], np.int64)
+            found.append((np.repeat(ids[i], len(near)), ids[near]))
+        return pa.table([np.concatenate(side) for side in zip(*found)], ["a", "b"])
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, f"a {id_type}, b {id_type}").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """id, n_shingles and component_id of every row.
@@ -174,14 +224,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     shared = stored(banded.join(stored(crowded, "shared-buckets"), "bucket", "left_semi"), "bucket-rows")
 
-    sets, links, labels = None, None, None
-    for leaders in LEADERS:
-        pairs = stored(likely_pairs(bucket_pairs(shared, labels, leaders), single, percent / 100), "likely-pairs")
-        if sets is None:
-            sets = stored(full_sets(docs, shared.select("id").distinct(), id_col, text_col), "shingle-sets")
-        found = stored(confirmed_pairs(pairs, sets, percent), "near-pairs")
+    sets = stored(full_sets(docs, shared.select("id").distinct(), id_col, text_col), "shingle-sets")
+    rows, links, labels = shared.withColumn("component", F.col("id")), None, None
+    for leaders in (*LEADERS, None):
+        pairs = (likely_pairs(leader_pairs(rows, leaders), single, percent / 100) if leaders
+                 else remaining_pairs(rows, sets, percent / 100))
+        found = stored(confirmed_pairs(stored(pairs, "likely-pairs"), sets, percent), "near-pairs")
         links = found if links is None else links.unionByName(found)
         labels = components(links)
+        if leaders:
+            rows = split_buckets(shared, labels)
 
     groups = same.select("set_key", "n_shingles", F.col("first.id").alias("node")).join(labels, "node", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "node").alias("component_id"))
