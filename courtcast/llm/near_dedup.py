@@ -2,10 +2,11 @@
 
 Documents are sets of five-word shingles. Documents with the same set are merged first,
 so a text with many copies counts once. The others meet in the buckets of their signature
-bands. Within a bucket documents are compared with a few leaders before any others, and
-only while they belong to different components, so a large group of near copies makes
-few rows. Documents that no leader joins to the rest are compared block by block inside
-the tasks, with signatures long enough that hardly any pair below the threshold leaves them.
+bands. Each is first compared with the bucket's first document, which joins most near
+copies in few rows. Documents of a bucket that are then still in different components are
+all compared, block by block inside the tasks, with signatures long enough that few pairs
+below the threshold leave them. The work of that step grows with the square of such a
+group, its rows do not.
 
 A candidate pair's signatures are compared in batches. A pair is dropped as soon as the
 posterior probability that its similarity reaches the threshold falls below
@@ -35,7 +36,6 @@ THRESHOLD_PERCENT = 85
 BANDS, ROWS = 25, 6  # a pair at the threshold shares no band with probability 7e-6
 BATCH = 30
 MISS_PROBABILITY = 1e-7
-LEADERS = (1, 8)  # documents compared with the rest of their bucket, round by round
 LONG = 1024  # values of the long signatures that tell apart what is left in a bucket
 BLOCK = 512
 _MULTIPLIERS = mix(np.arange(1, max(BANDS * ROWS, LONG) + 1, dtype=np.uint64)) | np.uint64(1)
@@ -150,13 +150,10 @@ def split_buckets(shared: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(rows.join(stored(split.select("bucket", "n"), "split-buckets"), "bucket"), "split-bucket-rows")
 
 
-def leader_pairs(rows: DataFrame, leaders: int) -> DataFrame:
-    """Pairs of each bucket's leaders with its other documents, where components differ."""
-    slot = F.pmod(F.xxhash64("id"), F.lit(leaders))
-    first = rows.groupBy("bucket", slot.alias("slot")).agg(
-        F.min_by(F.struct(F.col("id").alias("a"), F.col("component").alias("of_a")), "id").alias("first"))
-    pairs = rows.join(stored(first.select("bucket", "first.*"), "bucket-leaders"), "bucket").where("component <> of_a")
-    return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of each bucket's first document with its others."""
+    first = stored(shared.groupBy("bucket").agg(F.min("id").alias("a")), "bucket-leaders")
+    return shared.join(first, "bucket").where("id > a").select("a", F.col("id").alias("b")).distinct()
 
 
 def long_signatures(sets: DataFrame) -> DataFrame:
@@ -225,15 +222,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stored(banded.join(stored(crowded, "shared-buckets"), "bucket", "left_semi"), "bucket-rows")
 
     sets = stored(full_sets(docs, shared.select("id").distinct(), id_col, text_col), "shingle-sets")
-    rows, links, labels = shared.withColumn("component", F.col("id")), None, None
-    for leaders in (*LEADERS, None):
-        pairs = (likely_pairs(leader_pairs(rows, leaders), single, percent / 100) if leaders
-                 else remaining_pairs(rows, sets, percent / 100))
-        found = stored(confirmed_pairs(stored(pairs, "likely-pairs"), sets, percent), "near-pairs")
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        if leaders:
-            rows = split_buckets(shared, labels)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(confirmed_pairs(stored(pairs, "likely-pairs"), sets, percent), "near-pairs")
+
+    links = confirmed(likely_pairs(leader_pairs(shared), single, percent / 100))
+    rest = split_buckets(shared, components(links))
+    labels = components(links.unionByName(confirmed(remaining_pairs(rest, sets, percent / 100))))
 
     groups = same.select("set_key", "n_shingles", F.col("first.id").alias("node")).join(labels, "node", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "node").alias("component_id"))
