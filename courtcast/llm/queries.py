@@ -6,6 +6,7 @@ They apply the operators of this package with production settings and reduce lon
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from courtcast.llm import (byte_bpe, exact_dedup, language_id, license_scan, nea
                            quality_rules, repeated_passages, secret_scan)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,12 @@ def token_ranks(folder: str | None = None) -> dict[bytes, int]:
         return byte_bpe.read_ranks(lines)
 
 
+def special_tokens(folder: str | None = None) -> dict[str, int]:
+    """Tokens that stand outside the ranks of the same vocabulary, with their ids."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text, decode its ids again: token count and digests of ids and bytes."""
     ranks = token_ranks()
@@ -41,8 +49,8 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(token_ranks())
-    return packing.pack_documents(docs, lambda: packing.rank_encoder(shared))
+    shared, special = docs.sparkSession.sparkContext.broadcast(token_ranks()), special_tokens()
+    return packing.pack_documents(docs, lambda: packing.rank_encoder(shared, special))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
