@@ -109,11 +109,11 @@ def feed_latency(box_scores: DataFrame, late_hours: int = 48) -> DataFrame:
 
 def box_score_revisions(box_scores: DataFrame) -> DataFrame:
     """Player-games with several distinct versions, and the statistics that changed."""
-    versions = box_scores.drop("SEASON", "SEASON_TYPE").distinct()
     first = F.min_by(F.struct(*schemas.STATS), "ingested_at")
     last = F.max_by(F.struct(*schemas.STATS), "ingested_at")
-    g = versions.groupBy("PLAYER_ID", "GAME_ID").agg(
-        F.count(F.lit(1)).alias("versions"),
+    # Rows of one player-game with the same arrival time are copies of one version.
+    g = box_scores.groupBy("PLAYER_ID", "GAME_ID").agg(
+        F.size(F.collect_set("ingested_at")).cast("long").alias("versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         first.alias("_first"), last.alias("_last"))
@@ -131,7 +131,7 @@ def box_score_quarantine(box_scores: DataFrame, teams: DataFrame) -> DataFrame:
     rest = F.expr("substring(MATCHUP, length(TEAM_ABBREVIATION) + 1)")
     tail = r"^( vs\. | @ )([A-Za-z0-9]+)$"
     well_formed = F.col("MATCHUP").startswith(F.col("TEAM_ABBREVIATION")) & rest.rlike(tail)
-    rows = box_scores.distinct().withColumn("_well", well_formed).withColumn(
+    rows = box_scores.withColumn("_well", well_formed).withColumn(
         "_opp", F.when(F.col("_well"), F.regexp_extract(rest, tail, 2)))
     rows = rows.join(codes.select(F.col("_code").alias("_team_hit")),
                      F.col("TEAM_ABBREVIATION") == F.col("_team_hit"), "left")
@@ -155,8 +155,9 @@ def box_score_quarantine(box_scores: DataFrame, teams: DataFrame) -> DataFrame:
         F.when(F.coalesce(sums, F.lit(False)), F.lit("sum_mismatch")),
         F.when(F.coalesce(negative, F.lit(False)), F.lit("negative")),
     )
-    return rows.select("PLAYER_ID", "GAME_ID", "ingested_at",
-                       F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
+    failing = rows.select(*box_scores.columns, F.array_compact(reasons).alias("_reasons")).where(
+        F.size("_reasons") > 0).distinct()
+    return failing.select("PLAYER_ID", "GAME_ID", "ingested_at", F.explode("_reasons").alias("reason"))
 
 
 def unmatched_line_players(prop_lines: DataFrame, eligible: DataFrame) -> DataFrame:

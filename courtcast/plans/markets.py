@@ -36,15 +36,18 @@ def with_page_keys(pages: DataFrame) -> DataFrame:
         "page", X.url_param(F.col("url"), "page").try_cast("int"))
 
 
-def good_fetches(pages: DataFrame) -> DataFrame:
-    """Status-200 fetches; a url fetched twice in one crawl keeps its later fetch.
+FETCH = ["crawl_id", "url", "fetched_at"]
 
-    The choice is made on the narrow key columns and applied with a semi join, so
-    the large ``html`` column is never shuffled.
+
+def of_latest_fetches(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Rows parsed from the last of ``fetches`` of each url and crawl.
+
+    ``parsed`` has the columns of FETCH but no longer the page itself, so only narrow rows
+    move. The join is an inner one, each fetch being listed once: the optimizer would move a
+    semi join below the parsing, to where the rows still hold their page.
     """
-    ok = pages.where(F.col("http_status") == 200)
-    latest = ok.groupBy("crawl_id", "url").agg(F.max("fetched_at").alias("fetched_at"))
-    return ok.join(latest, ["crawl_id", "url", "fetched_at"], "left_semi")
+    latest = fetches.groupBy("crawl_id", "url").agg(F.max("fetched_at").alias("fetched_at"))
+    return parsed.join(latest, FETCH).select(*parsed.columns)
 
 
 def latest_crawl(pages: DataFrame) -> DataFrame:
@@ -71,14 +74,15 @@ def parsed_line_rows(pages: DataFrame, markets: DataFrame) -> DataFrame:
     Columns: crawl_id, fetched_at, url, page, STAT, table_no, row_no, AWAY, HOME,
     DATE_LABEL, PLAYER, LINE, OVER, UNDER.
     """
-    pg = with_market(good_fetches(pages), markets)
-    rows = P.page_table_rows(pg, keep=("crawl_id", "fetched_at", "url", "page", "STAT"))
+    good = pages.where(F.col("http_status") == 200)
+    rows = P.page_table_rows(with_market(good, markets), keep=("crawl_id", "fetched_at", "url", "page", "STAT"))
     line, over = S.odds_parts(F.col("OVER"), "O")
     _, under = S.odds_parts(F.col("UNDER"), "U")
-    return rows.where(F.col("PLAYER").isNotNull()).select(
+    parsed = rows.where(F.col("PLAYER").isNotNull()).select(
         "crawl_id", "fetched_at", "url", "page", "STAT", "table_no", "row_no",
         "AWAY", "HOME", "DATE_LABEL", "PLAYER",
         line.alias("LINE"), over.alias("OVER"), under.alias("UNDER"))
+    return of_latest_fetches(parsed, good)
 
 
 def last_on_page(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -144,10 +148,8 @@ def points_blocks(pages: DataFrame, subcategory: str = "points") -> DataFrame:
     """Game blocks of status-200 pages of one market, later fetch of a url per crawl."""
     pts = with_page_keys(pages).where(
         (F.col("http_status") == 200) & (F.col("subcategory") == subcategory))
-    latest = pts.groupBy("crawl_id", "url").agg(F.max("fetched_at").alias("fetched_at"))
-    fetches = pts.join(latest, ["crawl_id", "url", "fetched_at"], "left_semi")
-    return fetches.select("crawl_id", "url", "fetched_at", "page",
-                          F.inline(P.blocks_expr(F.col("html"))))
+    blocks = pts.select(*FETCH, "page", F.inline(P.blocks_expr(F.col("html"))))
+    return of_latest_fetches(blocks, pts)
 
 
 def matchups_from_blocks(blocks: DataFrame, as_of) -> DataFrame:
@@ -218,20 +220,17 @@ def build_line_implied_probability(lines: DataFrame) -> DataFrame:
 def build_page_markets(pages: DataFrame, markets: DataFrame) -> DataFrame:
     """Each market's latest crawl, fetch time, page count and whether it posted rows."""
     ok = with_market(pages.where(F.col("http_status") == 200), markets)
-    latest_crawl_by_market = ok.groupBy("STAT").agg(F.max("crawl_id").alias("crawl_id"))
-    cur = ok.join(latest_crawl_by_market, ["STAT", "crawl_id"])
-    fetched = cur.groupBy("STAT", "crawl_id").agg(
-        F.max("fetched_at").alias("fetched_at"),
-        F.count_distinct("url").alias("pages"))
-    last_fetch = cur.groupBy("STAT", "url").agg(F.max("fetched_at").alias("fetched_at"))
-    later = cur.join(last_fetch, ["STAT", "url", "fetched_at"], "left_semi")
-    rows = later.select("STAT", F.aggregate(P.tables_expr(F.col("html")), F.lit(0),
-                                            lambda a, t: a + F.size(t["rows"])).alias("n_rows"))
-    posted = rows.groupBy("STAT").agg((F.max("n_rows") > 0).alias("posted"))
-    out = markets.select("STAT", "slug").join(fetched, "STAT", "left").join(posted, "STAT", "left")
-    return out.select("STAT", "slug", "crawl_id", "fetched_at",
-                      F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages"),
-                      "posted")
+    n_rows = F.aggregate(P.tables_expr(F.col("html")), F.lit(0), lambda a, t: a + F.size(t["rows"]))
+    by_url = ok.select("STAT", *FETCH, n_rows.alias("n_rows")).groupBy("STAT", "crawl_id", "url").agg(
+        F.max_by("n_rows", "fetched_at").alias("n_rows"), F.max("fetched_at").alias("fetched_at"))
+    by_crawl = by_url.groupBy("STAT", "crawl_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("pages"),
+        (F.max("n_rows") > 0).alias("posted"))
+    latest = by_crawl.groupBy("STAT").agg(
+        F.max_by(F.struct("crawl_id", "fetched_at", "pages", "posted"), "crawl_id").alias("latest"))
+    return markets.select("STAT", "slug").join(latest, "STAT", "left").select(
+        "STAT", "slug", "latest.crawl_id", "latest.fetched_at",
+        F.coalesce("latest.pages", F.lit(0)).cast("long").alias("pages"), "latest.posted")
 
 
 def build_odds_page_audit(pages: DataFrame, markets: DataFrame) -> DataFrame:

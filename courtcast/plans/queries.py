@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtcast import schemas
 from courtcast.operators import ridge
-from courtcast.plans import audits, markets, models, reports
+from courtcast.plans import audits, markets, models, reports, scouting
 from courtcast.plans.pipeline import Pipeline
 from courtcast.sources import pages as P
 
@@ -221,6 +221,18 @@ def stat_quantiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stat_quantiles_by_position(Pipeline(spark, data_dir).timeline)
 
 
+def defense_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each team allows opposing players per position and statistic, against the league's mean."""
+    p = Pipeline(spark, data_dir)
+    return scouting.defense_by_position(p.game_logs, p.landed.player_totals)
+
+
+def line_player_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names on archived prop pages linked to player ids, with ambiguous and unmatched ones."""
+    p = Pipeline(spark, data_dir)
+    return scouting.line_player_match(p.line_history, p.game_logs)
+
+
 # ---------------------------------------------------------------- models
 
 

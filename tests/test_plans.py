@@ -3,6 +3,7 @@
 import re
 
 from courtcast.plans import models
+from courtcast.plans.markets import build_page_markets
 from courtcast.plans.pipeline import Pipeline
 
 
@@ -42,13 +43,18 @@ def exchange_inputs(spark, df) -> list[str]:
     return [b for b in blocks if re.match(r"\(\d+\) (Exchange|ShuffleQueryStage)", b)]
 
 
-def test_html_never_shuffled_by_key(spark, sf0001):
-    """Only the round-robin spread of an under-split page file may move ``html``."""
-    p = Pipeline(spark, sf0001)
-    for df in (p.lines_with_fallback, p.line_history, p.upcoming_matchups):
-        blocks = exchange_inputs(spark, df)
-        assert blocks
-        for b in blocks:
-            if "RoundRobinPartitioning" in b:
-                continue
-            assert not re.search(r"\bhtml#", b), b
+def test_html_is_never_shuffled(spark, sf0001):
+    """Pages are parsed where they are read, also when no table is small enough to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        p = Pipeline(spark, sf0001)
+        page_markets = build_page_markets(p.landed.odds_pages, p.landed.markets)
+        for df in (p.lines_with_fallback, p.line_history, p.upcoming_matchups, page_markets):
+            blocks = exchange_inputs(spark, df)
+            assert blocks
+            for b in blocks:
+                assert not re.search(r"\bhtml#", b), b
+    finally:
+        spark.conf.set(name, before)
