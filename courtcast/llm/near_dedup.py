@@ -32,8 +32,8 @@ from courtcast.llm.storage import stored
 from courtcast.llm.word_windows import blocks, mix, words_of
 
 SHINGLE = 5
-THRESHOLD_PERCENT = 85
-BANDS, ROWS = 25, 6  # a pair at the threshold shares no band with probability 7e-6
+THRESHOLD_PERCENT = 80
+BANDS, ROWS = 36, 5  # a pair at the threshold shares no band with probability 7e-7
 BATCH = 30
 MISS_PROBABILITY = 1e-7
 LONG = 1024  # values of the long signatures that tell apart what is left in a bucket

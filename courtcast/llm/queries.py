@@ -88,7 +88,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates; the smallest id of a group is kept."""
-    found = near_dedup.near_duplicates(documents(spark, data_dir))
+    found = near_dedup.near_duplicates(documents(spark, data_dir), percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                         (F.col("id") == F.col("component_id")).alias("kept"))
 
