@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with all
-their columns; the last one returns the packed pieces. Between stages the rows are written
+their columns; the last one returns the packed pieces with their token ids. Between stages the rows are written
 to the shared checkpoint folder, so a failed run loses one stage at most.
 """
 
@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents, placed in sequences of 1024 tokens."""
+    """The pieces of all documents with their token ids, placed in sequences of 1024 tokens."""
     return queries.pack(docs)
 
 

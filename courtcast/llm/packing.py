@@ -13,7 +13,6 @@ decreasing packs what is left. A null or empty text is a document of the end id
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.llm.storage import stored
+from courtcast.llm.word_windows import blocks
 
 CAPACITY = 1024
 END_ID = 2
@@ -140,25 +140,26 @@ def cut_documents(docs: DataFrame, encoder: Callable[[], Callable[[str], np.ndar
         encode, task = encoder(), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            row, piece, start, length, crc, place = columns = [[] for _ in range(6)]
-            for i, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
-                first = len(ids) % capacity or capacity
-                for k, end in enumerate(range(first, len(ids) + 1, capacity)):
-                    begin = max(0, end - capacity) if k else 0
-                    for column, value in zip(columns, (i, k, begin, end - begin, zlib.crc32(ids[begin:end].tobytes()),
-                                                       seen[end - begin])):
-                        column.append(value)
-                    seen[end - begin] += 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-                 *[pa.array(x, pa.int64()) for x in (start, length, crc)],
-                 pa.array([task] * len(row), pa.int32()), pa.array(place, pa.int64())],
-                [id_col, "piece", "start", "length", "ids_crc32", "task", "place"])
+            for at, texts in blocks(batch.column(1)):
+                row, piece, start, length, own, place = columns = [[] for _ in range(6)]
+                for i, text in enumerate(texts, at):
+                    ids = np.append(encode((text or b"").decode()), end_id).astype("<u4")
+                    first = len(ids) % capacity or capacity
+                    for k, end in enumerate(range(first, len(ids) + 1, capacity)):
+                        begin = max(0, end - capacity) if k else 0
+                        for column, value in zip(columns, (i, k, begin, end - begin, ids[begin:end].tobytes(),
+                                                           seen[end - begin])):
+                            column.append(value)
+                        seen[end - begin] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
+                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(own, pa.binary()),
+                     pa.array([task] * len(row), pa.int32()), pa.array(place, pa.int64())],
+                    [id_col, "piece", "start", "length", "ids", "task", "place"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        cut, f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long, task int, place long")
+        cut, f"`{id_col}` {id_type}, piece int, start long, length long, ids binary, task int, place long")
 
 
 def pack_documents(docs: DataFrame, encoder: Callable[[], Callable[[str], np.ndarray]], id_col: str = "doc_id",
@@ -166,7 +167,8 @@ def pack_documents(docs: DataFrame, encoder: Callable[[], Callable[[str], np.nda
     """Place every piece of every document: ``sequence_id`` and ``offset`` within it.
 
     ``encoder`` is called once per task and returns the function from a text to its ids.
-    Columns: the id, piece, start, length, ids_crc32, sequence_id, offset.
+    Columns: the id, piece, start, length, ids (little-endian 32-bit), sequence_id, offset. The
+    ids of a sequence's pieces, by offset, are the sequence.
     """
     pieces = stored(cut_documents(docs, encoder, id_col, text_col, capacity, end_id), "pieces")
     by_task = pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n"))
@@ -191,7 +193,7 @@ def pack_documents(docs: DataFrame, encoder: Callable[[], Callable[[str], np.nda
                 [*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
                 [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    out = [id_col, "piece", "start", "length", "ids_crc32"]
+    out = [id_col, "piece", "start", "length", "ids"]
     ranked = pieces.join(ranks.drop("n"), ["task", "length"]).select(*out, (F.col("before") + F.col("place")).alias("rank"))
     schema = pieces.select(*out, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
     return ranked.mapInArrow(place, schema)

@@ -44,8 +44,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few sequences of 1024 tokens as possible."""
-    return pack(documents(spark, data_dir))
+    """Pack all documents into as few sequences of 1024 tokens as possible: places and digests of the pieces."""
+    return pack(documents(spark, data_dir)).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                                                   "sequence_id", "offset")
 
 
 def pack(docs: DataFrame) -> DataFrame:
