@@ -36,11 +36,20 @@ class Rule:
     least: int = 0
 
 
+# A private key in PEM form: all up to its END line, in whatever way its lines are broken or
+# quoted. Without an END line, header fields, long base64 lines and a last shorter one.
+_GAP = r"""(?:[\s"',;>#*|]|\\+[nrt])"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}+(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*(?:{_GAP}+[A-Za-z0-9+/=]{{24,}})+"
+    rf"(?:{_GAP}+[A-Za-z0-9+/]{{1,23}}(?:=+|(?=[\s\\\"']*(?:[\n\\\"']|\Z))))?)?")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]+", 0, 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
