@@ -6,7 +6,9 @@ falling). A window that shares a value with a template's windows retrieves the t
 unchanged run of a notice gives the same window, so it collides for certain; a window of
 which a share j is common collides with probability 1 - (1 - j) ** 2.
 
-A retrieved template counts when the text holds at least ``CONTAINMENT`` of its triples.
+A retrieved template counts when the text holds at least ``CONTAINMENT`` of its triples. The
+notices of the GNU licenses differ in a word or a number only, so the text must also hold the
+name and version in one phrase.
 A null or empty text has no notices.
 """
 
@@ -22,6 +24,16 @@ from courtcast.llm.quality_rules import bind
 WINDOW = 3
 CONTAINMENT = 0.8
 
+# License name, and the name and version by which its notices differ from their relatives'.
+GNU_LICENSES = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+
 # License name and the notice by which texts declare it.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -31,11 +43,6 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                    "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-                "version 3 of the License"),
-    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-                "version 2 of the License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -45,9 +52,24 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "dedicated to the public domain under CC0 1.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[(license, notice.format(name=name, version=version)) for license, name, version in GNU_LICENSES for notice in (
+        "This work is licensed under the {name}, version {version}.",
+        "licensed under the {name}, version {version}.",
+        "under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License")],
 ]
 
 
+def gnu_phrase(name: str, version: str) -> str:
+    """Pattern of a name with its version, in lower-case words with one space between them.
+
+    Up to 12 words may stand between the two, and another version ("version 2 or version 3").
+    """
+    number = version.replace(".", " ")
+    other = r"(?:v(?:ersion)? ?)?[0-9]+(?: [0-9]+)? (?:or|and) "
+    return (rf"\b{name.lower()}(?: (?!version\b|license\b|v?[0-9])[a-z0-9]+){{0,12}} (?:{other})?(?:v(?:ersion)? ?)?v?{number}"
+            + (r"\b" if "." in version else r"\b(?! [1-9]\b)"))
+
+
 def _pairs(left: Column, right: Column, shift: int, combine) -> Column:
     """``combine`` of each element of left with the one of right ``shift`` places later."""
     n = F.size(left) - shift
@@ -88,12 +110,16 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Window keys are triple hashes, so a text without any of them has no window to compare.
     may_match = lambda shingles: F.arrays_overlap(shingles, F.lit(known).cast("array<bigint>"))
 
+    plain = F.regexp_replace(F.lower(docs[text_col]), "[^a-z0-9]+", " ")
+    unnamed = bind(plain, lambda p: F.array(*[F.when(~p.rlike(gnu_phrase(name, version)), F.lit(license))
+                                              for license, name, version in GNU_LICENSES]))
+
     def verified(shingles: Column) -> Column:
         hits = F.filter(window_keys(shingles), lambda key: key.isin(known))
         held = lambda t: F.size(F.array_intersect(t.triples, shingles)) >= CONTAINMENT * F.size(t.triples)
         found = lambda h: F.filter(templates, lambda t: F.arrays_overlap(t["keys"], h) & held(t))
         return bind(hits, lambda h: F.when(F.size(h) == 0, F.array().cast("array<string>")).otherwise(
-            F.array_sort(F.array_distinct(F.transform(found(h), lambda t: t.license)))))
+            F.array_sort(F.array_except(F.transform(found(h), lambda t: t.license), unnamed))))
 
     others = [c for c in docs.columns if c != text_col]
     return docs.select(*others, bind(triples(docs[text_col]), lambda s: F.when(may_match(s), verified(s)).otherwise(
