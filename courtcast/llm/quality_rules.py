@@ -4,6 +4,9 @@
 measures (lengths, symbol, stop-word, letter-case and line ratios) are computed with
 built-in functions only, so a scan can judge every text without a shuffle or Python.
 
+The stop-word rule counts only for texts of at least ``STOP_WORD_TEXT`` words, as a short clean
+text may have no such word, and not for texts tagged with a language outside the word list.
+
 A null or empty text has no words: every count is 0 and the text is rejected.
 """
 
@@ -28,6 +31,9 @@ STOP_WORDS = [
     "el", "los", "las", "y", "por", "con", "una", "su", "para", "es", "al", "lo", "como", "del", "no",
 ]
 
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
+STOP_WORD_TEXT = 30
+
 # Counted in lower case and at the start of a sentence; words in capitals are not prose.
 STOP_FORMS = STOP_WORDS + [w.capitalize() for w in STOP_WORDS]
 
@@ -109,17 +115,28 @@ def text_measures(text: Column) -> Column:
     return bind(words, lambda w: bind(lines, lambda l: measure(w, l)))
 
 
-def accepted(measures: Column, rules=RULES) -> Column:
-    """True where every measure of the rule table lies in its range."""
+def stop_words_tell(measures: Column, language: Column) -> Column:
+    """True where the share of stop words says something; a text of unknown language counts as covered."""
+    tag = F.lower(F.regexp_extract(F.coalesce(language, F.lit("")), "^[A-Za-z]*", 0))
+    return (measures["n_words"] >= STOP_WORD_TEXT) & tag.isin(*STOP_WORD_LANGUAGES, "und", "")
+
+
+def accepted(measures: Column, language: Column, rules=RULES) -> Column:
+    """True where every measure of the rule table that applies to the text lies in its range."""
     verdict = F.lit(True)
     for name, least, most in rules:
+        applies = stop_words_tell(measures, language) if name == "stop_word_ratio" else F.lit(True)
         if least is not None:
-            verdict = verdict & (measures[name] >= least)
+            verdict = verdict & (~applies | (measures[name] >= least))
         if most is not None:
-            verdict = verdict & (measures[name] <= most)
+            verdict = verdict & (~applies | (measures[name] <= most))
     return verdict
 
 
-def keep_good_texts(docs: DataFrame, text_col: str = "text", rules=RULES) -> DataFrame:
-    """The rows of ``docs`` whose text passes every rule, with all their columns."""
-    return docs.where(bind(text_measures(docs[text_col]), lambda m: accepted(m, rules)))
+def keep_good_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rules=RULES) -> DataFrame:
+    """The rows of ``docs`` whose text passes every rule, with all their columns.
+
+    ``lang_col`` holds language tags such as ``en`` or ``de-AT``; it may be missing.
+    """
+    language = docs[lang_col] if lang_col in docs.columns else F.lit(None).cast("string")
+    return docs.where(bind(text_measures(docs[text_col]), lambda m: accepted(m, language, rules)))

@@ -59,10 +59,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     m = F.col("m")
     failed = (m.n_words < 10) | (100 * m.n_repeat_words > 20 * m.n_words)
-    return docs.select("doc_id", quality_rules.text_measures(docs.text).alias("m")).select(
+    return docs.select("doc_id", "lang", quality_rules.text_measures(docs.text).alias("m")).select(
         "doc_id", m.n_words.alias("n_words"), m.word_chars.alias("word_chars"), m.n_symbols.alias("n_symbols"),
         m.n_dup_lines.alias("n_dup_lines"), m.n_repeat_words.alias("n_repeat_words"), failed.alias("base_failed"),
-        (~failed & quality_rules.accepted(m)).alias("kept"))
+        (~failed & quality_rules.accepted(m, F.col("lang"))).alias("kept"))
 
 
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
