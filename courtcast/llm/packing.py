@@ -197,23 +197,3 @@ def pack_documents(docs: DataFrame, encoder: Callable[[], Callable[[str], np.nda
     ranked = pieces.join(ranks.drop("n"), ["task", "length"]).select(*out, (F.col("before") + F.col("place")).alias("rank"))
     schema = pieces.select(*out, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
     return ranked.mapInArrow(place, schema)
-
-
-_encodings: dict[str, object] = {}
-
-
-def rank_encoder(ranks, special_tokens: dict[str, int] | None = None) -> Callable[[str], np.ndarray]:
-    """The encoder of a broadcast rank table, made once per process.
-
-    A text that spells out one of ``special_tokens`` gets that token's id there.
-    """
-    import tiktoken
-
-    from courtcast.llm.byte_bpe import SPLIT_PATTERN
-
-    special = special_tokens or {}
-    key = f"{len(ranks.value)} {sorted(special.items())}"
-    if key not in _encodings:
-        _encodings[key] = tiktoken.Encoding(key, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens=special)
-    known = frozenset(special)
-    return lambda text: _encodings[key].encode_to_numpy(text, allowed_special=known, disallowed_special=frozenset())

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.llm import (byte_bpe, exact_dedup, language_id, license_scan, near_dedup, packing, page_text,
-                           quality_rules, repeated_passages, secret_scan)
+                           quality_rules, repeated_passages, secret_scan, token_alignment, whitening)
+from courtcast.llm.rank_encoding import rank_encoder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,12 @@ def special_tokens(folder: str | None = None) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder`` (default: TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as file:
+        return file.read()
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text, decode its ids again: token count and digests of ids and bytes."""
     ranks = token_ranks()
@@ -51,7 +59,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack(docs: DataFrame) -> DataFrame:
     shared, special = docs.sparkSession.sparkContext.broadcast(token_ranks()), special_tokens()
-    return packing.pack_documents(docs, lambda: packing.rank_encoder(shared, special))
+    return packing.pack_documents(docs, lambda: rank_encoder(shared, special))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +126,19 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     found = page_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every text."""
+    a, b = token_alignment.ByteLevelTokens(spark, token_ranks()), token_alignment.SentencePieces(spark, piece_model())
+    aligned = token_alignment.align_tokens(documents(spark, data_dir), a, b, outputs=("n_a", "n_b", "links", "groups"))
+    n_links = (F.octet_length("links") / 4).cast("long")
+    narrow = aligned.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "links",
+                            F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return token_alignment.with_link_counts(narrow, a, b).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct embeddings."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
