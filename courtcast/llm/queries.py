@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import (byte_bpe, exact_dedup, language_id, license_scan, near_dedup, packing, page_text,
-                           quality_rules, repeated_passages, secret_scan, token_alignment, whitening)
+from courtcast.llm import (byte_bpe, context_mixing, exact_dedup, language_id, license_scan, near_dedup, packing, page_text,
+                           quality_rules, repeated_passages, secret_scan, token_alignment, whitening,
+                           word_model)
 from courtcast.llm.rank_encoding import rank_encoder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -142,3 +143,12 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the four leading components of all distinct embeddings."""
     return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every text is to a model of nine tenths of all texts, and to their word frequencies."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0)
+    scored = context_mixing.with_scores(docs, context_mixing.learn(docs.where("not held_out")))
+    return word_model.word_scores(scored, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
