@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtcast import schemas
 from courtcast.operators import ridge
-from courtcast.plans import audits, markets, models, reports, scouting
+from courtcast.plans import audits, backfill, markets, models, reports, scouting
 from courtcast.plans.pipeline import Pipeline
 from courtcast.sources import pages as P
 
@@ -127,6 +127,12 @@ def line_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
                                        root or _fresh(spark, "line_history"))
 
 
+def line_board_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines each past refresh had, unposted markets falling back to earlier rounds."""
+    p = Pipeline(spark, data_dir)
+    return backfill.build_line_board_backfill(p.landed.odds_pages, p.landed.markets, p.landed.line_snapshots)
+
+
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each player's line for one game moved across crawl rounds."""
     return markets.build_line_movement(Pipeline(spark, data_dir).line_history)

@@ -2,8 +2,7 @@
 
 A page row is split into its tables and game blocks inside one projection, so
 parsing is a narrow, per-row step: no shuffle, no Python, no HTML library.
-Limits: flat tables with one header row, no row or column spans, and the common
-character references of ``functions.text.decode_entities``.
+Limits: flat tables with one header row and no row or column spans.
 """
 
 from __future__ import annotations
@@ -19,17 +18,8 @@ TITLE_CLASS = "sportsbook-event-accordion__title-wrapper"
 DATE_CLASS = "sportsbook-event-accordion__date"
 
 
-def _element_with_class(cls: str) -> str:
-    """Regex for an element carrying ``cls``; group 2 is its inner HTML."""
-    return (r"(?is)<([a-z][a-z0-9]*)\b[^>]*\bclass\s*=\s*\"[^\"]*(?<![\w-])" + cls
-            + r"(?![\w-])[^\"]*\"[^>]*>(.*?)</\1\s*>")
-
-
-def _opening_tag_with_class(cls: str) -> str:
-    return (r"(?is)<[a-z][a-z0-9]*\b[^>]*\bclass\s*=\s*\"[^\"]*(?<![\w-])" + cls
-            + r"(?![\w-])[^\"]*\"")
-
-
+TAG_NAME = r"(?i)^<(/?[a-z][a-z0-9]*)"
+OPEN_CLASS = r"(?i)^[a-z][^>]*\bclass\s*=\s*\"([^\"]*[^\"\w-])?$"
 TABLE_SPLIT = r"(?i)<table\b"
 TABLE_BODY = r"(?is)^(.*?)</table\s*>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
@@ -37,6 +27,50 @@ CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]\s*>"
 IMG_SRC = r"(?is)<img\b[^>]*\bsrc\s*=\s*\"([^\"]*)\""
 
 
+def openings(html: Column, cls: str) -> Column:
+    """For each tag that carries ``cls``: its name and all that follows the tag.
+
+    The page is cut at the class name, which is a plain text search; what stands on either
+    side of a cut then shows whether it lies in a tag's class attribute.
+    """
+    def found(pieces):
+        count = F.greatest(F.size(pieces) - 1, F.lit(0))
+        sides = F.transform(F.arrays_zip(F.slice(pieces, 1, count).alias("before"), F.slice(pieces, 2, count).alias("after")),
+                            lambda x: F.struct(F.substring_index(x["before"], "<", -1).alias("tag"), x["after"].alias("after")))
+        inside = F.filter(sides, lambda x: x["tag"].rlike(OPEN_CLASS) & ~x["after"].rlike(r"^[\w-]"))
+        return F.transform(inside, lambda x: F.struct(
+            F.regexp_extract(x["tag"], "^[A-Za-z0-9]+", 0).alias("tag"),
+            F.substr(x["after"], F.locate(">", x["after"]) + 1).alias("rest")))
+
+    return X.with_value(F.split(html, cls), found)
+
+
+def elements_with_class(html: Column, cls: str) -> Column:
+    """Inner HTML of every element that carries ``cls``, up to its own closing tag.
+
+    Most elements end at the first closing tag of their name. Only where another element
+    of that name opens before it are the tags counted one by one.
+    """
+    def counted(opening):
+        tag = F.lower(opening["tag"])
+
+        def step(acc, part):
+            name = F.lower(F.regexp_extract(part, TAG_NAME, 1))
+            depth = acc["depth"] + F.when(name == tag, 1).when(name == F.concat(F.lit("/"), tag), -1).otherwise(0)
+            return F.struct(F.when(acc["depth"] > 0, depth).otherwise(0).alias("depth"),
+                            F.when((acc["depth"] > 0) & (depth > 0), F.concat(acc["text"], part)).otherwise(acc["text"]).alias("text"))
+
+        start = F.struct(F.lit(1).alias("depth"), F.lit("").alias("text"))
+        return F.aggregate(F.split(opening["rest"], "(?=<)"), start, step, lambda acc: acc["text"])
+
+    def inner(opening):
+        first = F.call_function("substring_index", opening["rest"], F.concat(F.lit("</"), opening["tag"], F.lit(">")), F.lit(1))
+        return X.with_value(first, lambda short: F.when(
+            F.contains(short, F.concat(F.lit("<"), opening["tag"])) | (short == opening["rest"]), counted(opening)).otherwise(short))
+
+    return F.transform(openings(html, cls), inner)
+
+
 def _cells(row_html: Column) -> Column:
     return F.transform(F.regexp_extract_all(row_html, F.lit(CELL), 1), X.cell_text)
 
@@ -52,8 +86,7 @@ def blocks_expr(html: Column) -> Column:
     struct(block_no, AWAY, HOME, DATE_LABEL). Lambdas only read their element, so
     the page is scanned once per pattern however many blocks it has.
     """
-    titles = F.regexp_extract_all(html, F.lit(_element_with_class(TITLE_CLASS)), 2)
-    dates = F.regexp_extract_all(html, F.lit(_element_with_class(DATE_CLASS)), 2)
+    titles, dates = elements_with_class(html, TITLE_CLASS), elements_with_class(html, DATE_CLASS)
     pairs = F.filter(F.arrays_zip(titles.alias("t"), dates.alias("d")),
                      lambda x: x["t"].isNotNull() & x["d"].isNotNull())
 
@@ -79,7 +112,6 @@ def tables_expr(html: Column) -> Column:
     the running count of title wrappers, so the page is scanned once.
     """
     pieces = F.split(html, TABLE_SPLIT)
-    wrapper = F.lit(_opening_tag_with_class(TITLE_CLASS))
     start = F.struct(F.array().cast("array<struct<table_no:int,block_no:int,body:string>>").alias("tables"),
                      F.lit(0).alias("wrappers"), F.lit(0).alias("index"))
 
@@ -90,7 +122,7 @@ def tables_expr(html: Column) -> Column:
         return F.struct(
             F.when(acc["index"] > 0, F.array_append(acc["tables"], table)).otherwise(
                 acc["tables"]).alias("tables"),
-            (acc["wrappers"] + F.size(F.regexp_extract_all(piece, wrapper, 0))).alias("wrappers"),
+            (acc["wrappers"] + F.size(openings(piece, TITLE_CLASS))).alias("wrappers"),
             (acc["index"] + 1).alias("index"))
 
     found = F.aggregate(pieces, start, step)["tables"]
@@ -109,6 +141,18 @@ def _named_cell(cells: Column, header: Column, name: str) -> Column:
     return F.get(cells, F.array_position(header, name).cast("int") - 1)
 
 
+def tables_in_blocks(html: Column) -> Column:
+    """The tables of ``tables_expr``, each with its game block as ``blk``.
+
+    Tables and blocks are put into one array element first, so that a page is searched for
+    its blocks once, not once for each table.
+    """
+    page = F.struct(tables_expr(html).alias("tables"), blocks_expr(html).alias("blocks"))
+    return X.with_value(page, lambda p: F.transform(p["tables"], lambda t: F.struct(
+        t["table_no"].alias("table_no"), t["block_no"].alias("block_no"), t["header"].alias("header"),
+        t["rows"].alias("rows"), F.get(p["blocks"], t["block_no"] - 1).alias("blk"))))
+
+
 def page_table_rows(pages: DataFrame, keep=("url", "fetched_at")) -> DataFrame:
     """Every body row of every table of every page, with its block attached.
 
@@ -116,10 +160,8 @@ def page_table_rows(pages: DataFrame, keep=("url", "fetched_at")) -> DataFrame:
     OVER, UNDER (cell texts, null where the header lacks the column).
     """
     keep = list(keep)
-    t = pages.select(*keep, F.explode(tables_expr(F.col("html"))).alias("t"),
-                     blocks_expr(F.col("html")).alias("blocks"))
-    r = t.select(*keep, "t.table_no", "t.block_no", "t.header",
-                 F.get(F.col("blocks"), F.col("t.block_no") - 1).alias("blk"),
+    t = pages.select(*keep, F.explode(tables_in_blocks(F.col("html"))).alias("t"))
+    r = t.select(*keep, "t.table_no", "t.block_no", "t.header", "t.blk",
                  F.posexplode("t.rows").alias("row_pos", "row_html"))
     r = r.select(*keep, "table_no", "block_no", "header", "blk", "row_pos",
                  _cells(F.col("row_html")).alias("cells"))
@@ -151,7 +193,7 @@ def html_matchups(pages: DataFrame) -> DataFrame:
 
 def page_counts(pages: DataFrame) -> DataFrame:
     """Per page: games (title wrappers), tables, body rows and unreadable odds cells."""
-    n_games = F.size(F.regexp_extract_all(F.col("html"), F.lit(_opening_tag_with_class(TITLE_CLASS)), 0))
+    n_games = F.size(openings(F.col("html"), TITLE_CLASS))
     parsed = pages.select("*", n_games.cast("int").alias("n_games"),
                           tables_expr(F.col("html")).alias("_tables"))
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from courtcast.plans import markets
+from courtcast.plans import backfill, markets
 from courtcast.sources import pages as P
 
 # Made-up sportsbook markup for the test: two game blocks, the second without a
@@ -105,3 +105,41 @@ def test_spread_markets(spark):
     assert wide["B"].PTS_OVER is None and wide["B"].PTS_UNDER == 100
     assert len(markets.build_prop_lines(lines).columns) == 1 + 33
     assert markets.build_prop_lines(lines).where(F.col("PLAYER") == "B").count() == 1
+
+
+def test_blocks_end_at_their_own_closing_tag(spark):
+    # Made-up markup: each logo in its own div, and the class name in places that are no element.
+    page = ('<style>.sportsbook-event-accordion__title-wrapper {}</style>'
+            '<div class="sportsbook-event-accordion__title-wrapper-old"><img src="/logos/XXX.png"></div>'
+            '<div id=1 class="wide sportsbook-event-accordion__title-wrapper"><div><img src="/logos/AAA.png"></div>'
+            '<DIV><img src="/logos/BBB.png?v=3"></DIV></div><img src="/logos/CCC.png">'
+            '<span class="sportsbook-event-accordion__date"><span>Today</span> <b>7:30PM</b></span>')
+    df = pages_df(spark, [(URL.format(slug="points", page=1), 1, dt.datetime(2025, 2, 28, 15), 200, page)])
+    assert [(b.block_no, b.AWAY, b.HOME, b.DATE_LABEL) for b in P.html_matchups(df).collect()] == [
+        (1, "AAA", "BBB", "Today 7:30PM")]
+
+
+def test_all_named_character_references_are_decoded(spark):
+    page = PAGE.replace("Jo&#39;el  Doe", "Luka Don&ccaron;i&cacute; &amp;lt; &unknown;")
+    df = pages_df(spark, [(URL.format(slug="points", page=1), 1, dt.datetime(2025, 2, 28, 15), 200, page)])
+    assert "Luka Don\u010di\u0107 &lt; &unknown;" in [r.PLAYER for r in P.html_table_rows(df).collect()]
+
+
+def test_an_unposted_market_keeps_its_lines_over_several_rounds(spark):
+    at = lambda day, hour=15: dt.datetime(2025, 2, day, hour)
+    market = spark.createDataFrame([("PTS", "points", "Points"), ("BLK", "blocks", "Blocks")], "STAT string, slug string, label string")
+    points, blocks = URL.format(slug="points", page=1), URL.format(slug="blocks", page=1)
+    later = PAGE.replace("24.5", "26.5")
+    df = pages_df(spark, [(points, 1, at(1), 200, PAGE), (blocks, 1, at(1), 200, EMPTY),
+                          (points, 2, at(2), 200, EMPTY), (blocks, 2, at(2), 200, EMPTY),
+                          (points, 3, at(3), 503, "busy"),  # the whole round failed
+                          (points, 4, at(4), 503, "busy"), (points, 4, at(4, 16), 200, later)])
+    saves = spark.createDataFrame([("PTS", "Old Line", 9.5, 100, -100, at(1, 1)), ("BLK", "Max Roe", 0.5, None, -110, at(1, 2)),
+                                   ("BLK", "Max Roe", 0.5, None, -110, at(1, 2)), ("BLK", "Max Roe", 1.5, 120, -110, at(1, 1))],
+                                  "STAT string, PLAYER string, LINE double, OVER int, UNDER int, saved_at timestamp")
+    board = backfill.build_line_board_backfill(df, market, saves).collect()
+    joel = {r.crawl_id: (r.LINE, r.saved_at, r.IS_STALE) for r in board if r.PLAYER == "Jo'el Doe"}
+    assert joel == {1: (24.5, at(1), False), 2: (24.5, at(1), True), 3: (24.5, at(1), True), 4: (26.5, at(4, 16), False)}
+    assert sorted((r.crawl_id, r.LINE, r.saved_at, r.IS_STALE) for r in board if r.STAT == "BLK") == [
+        (k, 0.5, at(1, 2), True) for k in (1, 2, 3, 4)]
+    assert not [r for r in board if r.PLAYER == "Old Line"]
