@@ -4,7 +4,7 @@ Words are runs of bytes other than space and the control characters 9 to 13, wit
 lower case; every text is closed by an end token. A token's probability is its smoothed
 share of all tokens of the learning texts. The vocabulary grows with the corpus, so it is
 never gathered in one place: texts are coded in blocks, each block's distinct words are
-joined to their counts, and the counts go back to the block.
+counted with those of all others, and the counts go back to the block.
 
 Null and empty texts are the end token alone. Repeated rows count, and are scored, each time.
 Without learning texts all scores are zero.
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
@@ -74,10 +74,11 @@ def word_scores(docs: DataFrame, learning: Column, text_col: str = "text") -> Da
     keep = [c for c in docs.columns if c not in (text_col, *RESULTS)]
     coded = stored(_coded_blocks(docs, learning, text_col, keep), "coded-texts")
     texts, words = coded.where("__word is null").select("__block", "__numbers", *keep), coded.where("__word is not null")
-    counts = stored(words.groupBy("__word").agg(F.sum("__learnt").alias("n")).where("n > 0"), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("n").alias("words")).first()
+    same = Window.partitionBy("__word")  # at most one row per block, so no word is hot
+    counted = stored(words.select(F.col("__block").alias("of"), F.col("__at").alias("at"), F.sum("__learnt").over(same).alias("n"),
+                                  (F.col("__block") == F.min("__block").over(same)).alias("first")).where("n > 0"), "word-counts")
+    totals = counted.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("n").alias("words")).first()
     tokens, floor = totals.tokens, np.log10(totals.tokens + SMOOTHING * (totals.words + 1))
-    found = words.join(counts, "__word").select(F.col("__block").alias("__of"), F.col("__at").alias("at"), "n")
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         numbers = [np.frombuffer(x, np.uint32) for x in texts.column("__numbers").to_pylist()]
@@ -91,4 +92,4 @@ def word_scores(docs: DataFrame, learning: Column, text_col: str = "text") -> Da
 
     schema = StructType([*texts.select(*keep).schema, *[StructField(c, DoubleType() if c == "base_score" else LongType())
                                                         for c in RESULTS]])
-    return texts.groupBy("__block").cogroup(found.groupBy("__of")).applyInArrow(score, schema)
+    return texts.groupBy("__block").cogroup(counted.select("of", "at", "n").groupBy("of")).applyInArrow(score, schema)

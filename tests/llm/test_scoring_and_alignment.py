@@ -95,9 +95,10 @@ def plain_entries(data, at, context):
 def plain_score(text, counts):
     """Log probability of one text, bit by bit."""
     data, total, start, step = (text or "").encode() + b"\xff", 0.0, 0, cm.STEPS[0]
-    weights = np.full((2, len(cm.CONTEXTS), 8), cm.START_WEIGHT)
+    weights, extra = np.full((len(cm.CONTEXTS), 8), cm.START_WEIGHT), np.zeros((len(cm.CONTEXTS), 8))
     while start < len(data):
-        change = np.zeros_like(weights)
+        change, more = np.zeros_like(weights), np.zeros_like(weights)
+        rate = cm.RATE * min(1, cm.LONG_STEP / step)
         for at in range(start, min(start + step, len(data))):
             gate = int(at > 0 and (data[at - 1] >= 128 or chr(data[at - 1]).isalnum()))
             for bit in range(8):
@@ -109,10 +110,12 @@ def plain_score(text, counts):
                     zero, one = (sum(own[row + first + k] for k in range(n, n + width)) + cm.LEAST for n in (0, width))
                     odds.append(max(-127, min(127, round(math.log(one / zero) * cm.SCALE))) / cm.SCALE)
                 sign = 1 if data[at] >> 7 - bit & 1 else -1
-                mixed = float(np.dot(odds, weights[gate, :, bit])) * sign
+                mixed = float(np.dot(odds, weights[:, bit] + gate * extra[:, bit])) * sign
                 total -= math.log1p(math.exp(-mixed))
-                change[gate, :, bit] += np.array(odds) * sign * cm.RATE / (1 + math.exp(mixed))
-        weights += change
+                step_by = np.array(odds) * sign * rate / (1 + math.exp(mixed))
+                change[:, bit] += step_by
+                more[:, bit] += gate * step_by
+        weights, extra = weights + change, extra + more
         start += step
         step = min(cm.STEPS[1], max(cm.STEPS[0], start // 4))
     return total
