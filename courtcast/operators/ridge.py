@@ -339,7 +339,7 @@ LOO_PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def _loo_partials(payload, spec: RidgeSpec):
+def _loo_partials(payload, spec: RidgeSpec, trains: dict[str, list[str]] | None = None):
     def run(batches):
         designs, decomps, systems = payload.value
         alphas = np.asarray(spec.alphas)
@@ -348,7 +348,8 @@ def _loo_partials(payload, spec: RidgeSpec):
         for pdf in batches:
             if pdf.empty:
                 continue
-            for g, sub in pdf.groupby(spec.group, sort=False):
+            for g, sub in ((model, sub) for own, sub in pdf.groupby(spec.group, sort=False)
+                           for model in (trains.get(own, []) if trains else [own])):
                 d = designs.get(g)
                 if d is None:
                     continue
@@ -382,12 +383,16 @@ def _loo_partials(payload, spec: RidgeSpec):
 
 
 def loo_errors(train: DataFrame, spark: SparkSession, designs, decomps, systems,
-               spec: RidgeSpec) -> dict:
-    """Mean squared leave-one-out error per (group, target, alpha index)."""
+               spec: RidgeSpec, trains: dict[str, list[str]] | None = None) -> dict:
+    """Mean squared leave-one-out error per (group, target, alpha index).
+
+    ``trains`` names the models that the rows of each group belong to, where that is not
+    just the group's own model.
+    """
     cols = [spec.group] + spec.numeric + spec.categoricals + spec.targets
     payload = spark.sparkContext.broadcast((designs, decomps, systems))
     try:
-        partials = train.select(*cols).mapInPandas(_loo_partials(payload, spec), LOO_PARTIAL_SCHEMA)
+        partials = train.select(*cols).mapInPandas(_loo_partials(payload, spec, trains), LOO_PARTIAL_SCHEMA)
         summed = partials.groupBy("grp", "target", "alpha_index").agg(
             F.sum("sse").alias("sse"), F.sum("rows").alias("rows")).collect()
     finally:
@@ -479,20 +484,16 @@ def _position_models(models: DataFrame, spec: RidgeSpec) -> DataFrame:
     return per.groupBy(spec.group).agg(*aggs)
 
 
-def score(rows: DataFrame, models: DataFrame, spec: RidgeSpec, suffix: str = "_PREDICT",
-          broadcast_limit: int = 10_000) -> DataFrame:
+def score(rows: DataFrame, models: DataFrame, spec: RidgeSpec, suffix: str = "_PREDICT") -> DataFrame:
     """Add ``<target><suffix>`` to every row from its group's model; no model → null.
 
-    The model table is reshaped to one row per group and joined, broadcast when
-    its row count (one per group) is within ``broadcast_limit``; scoring is then
+    The model table is reshaped to one row per group and broadcast: it was put together on
+    the driver by the fit, so it is small whatever the number of rows. Scoring is then
     array arithmetic on each row. Compiling models into literal arithmetic was
     measured slower: the generated code for hundreds of terms per target costs
     more to compile than it saves.
     """
-    per = _position_models(models, spec)
-    n = per.limit(broadcast_limit + 1).count()
-    per = F.broadcast(per) if n <= broadcast_limit else per
-    joined = rows.join(per, spec.group, "left")
+    joined = rows.join(F.broadcast(_position_models(models, spec)), spec.group, "left")
     x = F.array(*[F.col(c).cast("double") for c in spec.numeric])
     ximp = F.zip_with(x, F.col("wm"), lambda a, m: F.coalesce(a, m, F.lit(0.0)))
     joined = joined.withColumn("_ximp", ximp)

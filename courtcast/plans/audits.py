@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast import schemas
+from courtcast.plans.models import persist
 from courtcast.operators.joins import fixed_dimension
 from courtcast.plans.landing import team_ids
 
@@ -177,23 +178,32 @@ def market_actual(stat: str):
     return total
 
 
-def line_outcomes(line_history: DataFrame, game_logs: DataFrame) -> DataFrame:
-    """Settle each archived line against the box score of the game it was posted for."""
-    lines = line_history.where(F.col("LINE").isNotNull())
-    logs = game_logs.select("PLAYER_NAME", "GAME_DATE", "TEAM_ABBREVIATION",
-                            *sorted(set(schemas.TARGETS)))
+def settled_lines(line_history: DataFrame, game_logs: DataFrame) -> DataFrame:
+    """Archived lines with PLAYER_ID and GAME_ID of the one game they match, ACTUAL and OUTCOME.
+
+    The lines are stored first, so that their pages are parsed once although their dates
+    decide which games are shuffled.
+    """
+    lines = persist(line_history.where(F.col("LINE").isNotNull()), "posted_lines")
+    first, last = (lines.select(f("GAME_DATE")).scalar() for f in (F.min, F.max))
+    logs = game_logs.where(F.col("GAME_DATE").between(first, last)).select(
+        "PLAYER_ID", "GAME_ID", "PLAYER_NAME", "GAME_DATE", "TEAM_ABBREVIATION", *sorted(set(schemas.TARGETS)))
     cond = ((lines.PLAYER == logs.PLAYER_NAME) & (lines.GAME_DATE == logs.GAME_DATE)
             & ((logs.TEAM_ABBREVIATION == lines.AWAY) | (logs.TEAM_ABBREVIATION == lines.HOME)))
-    joined = lines.join(logs, cond).select(lines["*"], *[logs[t] for t in sorted(set(schemas.TARGETS))])
+    joined = lines.join(logs, cond).select(lines["*"], logs.PLAYER_ID, logs.GAME_ID, *[logs[t] for t in sorted(set(schemas.TARGETS))])
     actual = F.coalesce(*[F.when(F.col("STAT") == m, market_actual(m)) for m in schemas.MARKETS])
-    keyed = joined.withColumn("ACTUAL", actual)
     w = Window.partitionBy("crawl_id", "STAT", "PLAYER")
-    single = keyed.withColumn("_matches", F.count(F.lit(1)).over(w)).where(F.col("_matches") == 1)
+    single = joined.withColumn("ACTUAL", actual).withColumn("_matches", F.count(F.lit(1)).over(w)).where(F.col("_matches") == 1)
     outcome = (F.when(F.col("ACTUAL") > F.col("LINE"), "OVER")
                .when(F.col("ACTUAL") < F.col("LINE"), "UNDER")
                .when(F.col("ACTUAL") == F.col("LINE"), "PUSH"))
-    return single.select("crawl_id", "STAT", "PLAYER", "GAME_DATE", "LINE", "ACTUAL",
-                         outcome.alias("OUTCOME"))
+    return single.select(*line_history.columns, "PLAYER_ID", "GAME_ID", "ACTUAL", outcome.alias("OUTCOME"))
+
+
+def line_outcomes(line_history: DataFrame, game_logs: DataFrame) -> DataFrame:
+    """Settle each archived line against the box score of the game it was posted for."""
+    return settled_lines(line_history, game_logs).select(
+        "crawl_id", "STAT", "PLAYER", "GAME_DATE", "LINE", "ACTUAL", "OUTCOME")
 
 
 def prediction_hit_rate(outcomes: DataFrame, predictions: DataFrame) -> DataFrame:

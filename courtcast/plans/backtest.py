@@ -1,28 +1,25 @@
 """Walk-forward backtest of the per-position models.
 
-For each cut-off date the models are refitted on past games before it and
-scored on the games from it up to the next cut-off, so every scored game is out
-of sample. Imputation means and category levels are also learnt before the
-cut-off. All cut-offs are fitted in one pass of the grouped ridge fit: a
-training row is copied once per later cut-off and the model key becomes
-(cut-off, position), so the work is one set of distributed aggregates rather
-than one fit per date.
+For each cut-off date the models are refitted on past games before it and scored on the games
+from it up to the next cut-off, so every scored game is out of sample. Imputation means and
+category levels are also learnt before the cut-off. All cut-offs are fitted together from
+running sums (``operators.rolling_ridge``).
 
-The window features only read earlier games, so features of a scored game never
-see it or anything after it.
+The window features only read earlier games, so features of a scored game never see it or
+anything after it.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast import schemas
-from courtcast.operators import ridge
+from courtcast.operators import ridge, rolling_ridge
 from courtcast.plans import models
 
-KEY_SEP = "|"
-
 
 def season_starts(features: DataFrame) -> list:
     """Default cut-offs: the first regular-season game date of every season but the first."""
@@ -31,18 +28,22 @@ def season_starts(features: DataFrame) -> list:
     return [r["d"] for r in starts][1:]
 
 
-def backtest_rows(features: DataFrame, cutoffs: list) -> tuple[DataFrame, DataFrame]:
-    """(training copies, scored rows), each keyed by ``BT_KEY`` = cut-off|position."""
-    past = features.where(F.col("FUTURE_GAME") == 0)
-    bounds = F.array(*[F.struct(F.lit(c).cast("date").alias("cutoff"),
-                                F.lit(n).cast("date").alias("until"))
-                       for c, n in zip(cutoffs, list(cutoffs[1:]) + [None])])
-    with_bounds = past.select("*", F.inline(bounds))
-    key = F.concat_ws(KEY_SEP, F.col("cutoff").cast("string"), F.col("POSITION"))
-    train = with_bounds.where(F.col("GAME_DATE") < F.col("cutoff")).withColumn("BT_KEY", key)
-    test = with_bounds.where((F.col("GAME_DATE") >= F.col("cutoff"))
-                             & (F.col("until").isNull() | (F.col("GAME_DATE") < F.col("until"))))
-    return train, test.withColumn("BT_KEY", key)
+def out_of_sample(features: DataFrame, cutoffs: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """Past games from the first cut-off on, each with the predictions of the last models before it.
+
+    Also returns the models, keyed like the games' ``BT_KEY`` in their POSITION column. By
+    default the models are refitted at the start of every season.
+    """
+    cutoffs = sorted(cutoffs) if cutoffs else season_starts(features)
+    spec = models.model_spec()
+    period = sum((F.col("GAME_DATE") >= F.lit(c).cast("date")).cast("int") for c in cutoffs) if cutoffs else F.lit(0)
+    games = features.where(F.col("FUTURE_GAME") == 0).withColumn("period", period)
+    fitted = rolling_ridge.fit_at_cutoffs(games, cutoffs, spec, "period") if cutoffs else ridge.RidgeFit({}, {}, {}, {})
+    table = ridge.model_table(features.sparkSession, fitted, spec)
+    cutoff = F.get(F.array(*[F.lit(c).cast("date") for c in cutoffs]).cast("array<date>"), F.col("period") - 1)
+    scored = games.where("period > 0").withColumn("cutoff", cutoff).withColumn(
+        "BT_KEY", F.concat_ws(rolling_ridge.SEP, F.col("cutoff").cast("string"), F.col("POSITION")))
+    return ridge.score(scored, table, replace(spec, group="BT_KEY")), table
 
 
 def walk_forward(features: DataFrame, spark: SparkSession, cutoffs: list | None = None) -> DataFrame:
@@ -51,19 +52,7 @@ def walk_forward(features: DataFrame, spark: SparkSession, cutoffs: list | None
     Columns: cutoff, POSITION, target, n_train, n_test, mae, rmse, bias, r2
     (r2 against the test rows' own mean; null when they have no spread).
     """
-    cutoffs = sorted(cutoffs) if cutoffs else season_starts(features)
-    base = models.model_spec()
-    spec = ridge.RidgeSpec(numeric=base.numeric, categoricals=base.categoricals,
-                           targets=base.targets, alphas=base.alphas, group="BT_KEY")
-    if not cutoffs:
-        return spark.createDataFrame([], "cutoff date, POSITION string, target string, n_train long, "
-                                         "n_test long, mae double, rmse double, bias double, r2 double")
-    train, test = backtest_rows(features, cutoffs)
-    train = models.persist(train, "backtest_training")
-    fitted = ridge.fit(train, spark, spec)
-    # The model table's POSITION column holds the group key, here cut-off|position.
-    table = ridge.model_table(spark, fitted, spec)
-    scored = ridge.score(test, table, spec)
+    scored, table = out_of_sample(features, cutoffs)
     pairs = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("y"),
                                F.col(f"{t}_PREDICT").alias("p")) for t in schemas.TARGETS])
     long = scored.select("cutoff", "POSITION", "BT_KEY", F.inline(pairs)).where(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtcast import schemas
 from courtcast.operators import ridge
-from courtcast.plans import audits, backfill, markets, models, reports, scouting
+from courtcast.plans import audits, backfill, backtest, betting, markets, models, reports, scouting
 from courtcast.plans.pipeline import Pipeline
 from courtcast.sources import pages as P
 
@@ -411,10 +411,21 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_walk_forward(spark: SparkSession, data_dir: str, cutoffs: list | None = None) -> DataFrame:
     """Out-of-sample error of models refitted at each season start, scored on that season."""
-    from courtcast.plans import backtest
     return backtest.walk_forward(Pipeline(spark, data_dir).features, spark, cutoffs)
 
 
+def betting_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and profit per market from betting out-of-sample forecasts at the posted prices."""
+    p = Pipeline(spark, data_dir)
+    return betting.build_betting_backtest(p.line_history, p.game_logs, backtest.out_of_sample(p.features)[0])
+
+
+def bet_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected profit of betting over or under each upcoming line."""
+    p = Pipeline(spark, data_dir)
+    return betting.build_bet_value(p.predictions, p.lines_with_fallback, backtest.out_of_sample(p.features)[0])
+
+
 def line_recent_hit_rate(spark: SparkSession, data_dir: str, last_n: int = 10) -> DataFrame:
     """Each current line against the player's last ``last_n`` games: average and over rate."""
     p = Pipeline(spark, data_dir)
