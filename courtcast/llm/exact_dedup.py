@@ -51,5 +51,5 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text a row with a larger id repeats."""
-    dropped = duplicate_groups(docs, id_col, text_col).where("id <> keep_id").select("id").distinct()
-    return docs.join(stored(dropped, "dropped-copies"), F.col(id_col) == F.col("id"), "left_anti")
+    dropped = duplicate_groups(docs, id_col, text_col).where("id <> keep_id").select(F.col("id").alias(id_col))
+    return docs.join(stored(dropped.distinct(), "dropped-copies"), id_col, "left_anti").select(*docs.columns)

@@ -4,9 +4,11 @@ Documents are sets of five-word shingles. Documents with the same set are merged
 so a text with many copies counts once. The others meet in the buckets of their signature
 bands. Each is first compared with the bucket's first document, which joins most near
 copies in few rows. Documents of a bucket that are then still in different components are
-all compared, block by block inside the tasks, with signatures long enough that few pairs
-below the threshold leave them. The work of that step grows with the square of such a
-group, its rows do not.
+compared block by block inside the tasks, with signatures long enough that few pairs below
+the threshold leave them: first each is linked with the one most like it, which makes at most
+one pair per document and comparison, then all that is still apart is compared in full. The
+computing of these steps grows with the square of a group of texts that are alike but not
+linked.
 
 A candidate pair's signatures are compared in batches. A pair is dropped as soon as the
 posterior probability that its similarity reaches the threshold falls below
@@ -171,11 +173,12 @@ def long_signatures(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(sign, f"id {sets.schema['id'].dataType.simpleString()}, long binary")
 
 
-def remaining_pairs(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def remaining_pairs(rows: DataFrame, sets: DataFrame, threshold: float, closest: bool) -> DataFrame:
     """Likely pairs (a, b) among all documents of a bucket that are in different components.
 
     A bucket is cut into parts of about BLOCK documents, and each task compares two parts. A
-    pair that meets in several buckets is reported by the first of them.
+    pair that meets in several buckets is reported by the first of them. With ``closest``,
+    each document is only paired with the one most like it in each comparison.
     """
     least = fewest_matches(threshold, range(LONG, LONG + 1))[LONG]
     parts = F.ceil(F.col("n") / BLOCK)
@@ -193,6 +196,12 @@ def remaining_pairs(rows: DataFrame, sets: DataFrame, threshold: float) -> DataF
         crossing = block["low"][0].as_py() != block["high"][0].as_py()
         found = []
         for i in range(len(ids)):
+            if closest:
+                with_ = np.flatnonzero((component != component[i]) & ((part != part[i]) | (not crossing)))
+                matches = (signed[with_] == signed[i]).sum(1)
+                near = with_[[matches.argmax()]] if matches.max(initial=0) >= least else with_[:0]
+                found.append((np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])))
+                continue
             with_ = np.flatnonzero((component != component[i]) & (ids > ids[i]) & ((part != part[i]) | (not crossing)))
             near = with_[(signed[with_] == signed[i]).sum(1) >= least]
             near = np.array([j for j in near if min(buckets[i] & buckets[j]) == here], np.int64)
@@ -227,8 +236,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return stored(confirmed_pairs(stored(pairs, "likely-pairs"), sets, percent), "near-pairs")
 
     links = confirmed(likely_pairs(leader_pairs(shared), single, percent / 100))
-    rest = split_buckets(shared, components(links))
-    labels = components(links.unionByName(confirmed(remaining_pairs(rest, sets, percent / 100))))
+    for closest in (True, False):
+        rest = split_buckets(shared, components(links))
+        links = stored(links.unionByName(confirmed(remaining_pairs(rest, sets, percent / 100, closest))), "near-links")
+    labels = components(links)
 
     groups = same.select("set_key", "n_shingles", F.col("first.id").alias("node")).join(labels, "node", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "node").alias("component_id"))
@@ -240,5 +251,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``docs`` with only the smallest id of each group of near duplicates."""
-    dropped = near_duplicates(docs, id_col, text_col, percent).where("id <> component_id").select("id").distinct()
-    return docs.join(stored(dropped, "dropped-near-copies"), F.col(id_col) == F.col("id"), "left_anti")
+    dropped = near_duplicates(docs, id_col, text_col, percent).where("id <> component_id").select(F.col("id").alias(id_col))
+    return docs.join(stored(dropped.distinct(), "dropped-near-copies"), id_col, "left_anti").select(*docs.columns)
