@@ -37,11 +37,12 @@ class Rule:
 
 
 # A private key in PEM form: all up to its END line, in whatever way its lines are broken or
-# quoted. Without an END line, header fields, long base64 lines and a last shorter one.
+# quoted, unless three plain words in a row show that prose lies between. Otherwise, header fields, long base64 lines and a last shorter one.
 _GAP = r"""(?:[\s"',;>#*|]|\\+[nrt])"""
+_PROSE = r"(?<![A-Za-z0-9+/])(?:[a-z]{1,15}[\s,.;:]+){3}"
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"(?:(?:(?!{_PROSE})[^-]|-(?!----))*-----END [A-Z ]*PRIVATE KEY-----"
     rf"|(?:{_GAP}+(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*(?:{_GAP}+[A-Za-z0-9+/=]{{24,}})+"
     rf"(?:{_GAP}+[A-Za-z0-9+/]{{1,23}}(?:=+|(?=[\s\\\"']*(?:[\n\\\"']|\Z))))?)?")
 
@@ -53,7 +54,7 @@ RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@[^\s/]+"),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{0,30}://[^\s/:@]+:[^\s/:@]+@[^\s/]+"),
 )
 
 
