@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import tiktoken
 
 from courtcast.llm.byte_bpe import SPLIT_PATTERN, TextCodec
 
-_encoders = WeakKeyDictionary()  # by broadcast table, then by special tokens
+_encoders: dict[tuple[int, int], Callable[[str], np.ndarray]] = {}  # the latest one of this process
 
 
 def _encoder(ranks: dict[bytes, int], special: dict[str, int]) -> Callable[[str], np.ndarray]:
@@ -33,14 +32,14 @@ def _encoder(ranks: dict[bytes, int], special: dict[str, int]) -> Callable[[str]
 
 
 def rank_encoder(ranks, special_tokens: dict[str, int] | None = None) -> Callable[[str], np.ndarray]:
-    """The encoder of a broadcast rank table, made once per process.
+    """The encoder of a broadcast rank table, kept from one task of a process to the next.
 
     A text that spells out one of ``special_tokens`` gets that token's id there; without any,
     all text is ordinary text.
     """
     special = special_tokens or {}
-    known = _encoders.setdefault(ranks, {})
-    key = tuple(sorted(special.items()))
-    if key not in known:
-        known[key] = _encoder(ranks.value, special)
-    return known[key]
+    key = hash(frozenset(ranks.value.items())), hash(frozenset(special.items()))
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = _encoder(ranks.value, special)
+    return _encoders[key]
