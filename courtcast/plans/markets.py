@@ -13,6 +13,7 @@ from courtcast.operators.dedup import latest_version
 from courtcast.operators.joins import fixed_dimension
 from courtcast.session import session_time_zone
 from courtcast.sources import pages as P
+from courtcast.sources.stored import read_stored, write_partitions
 
 LINE_COLUMNS = ["STAT", "PLAYER", "LINE", "OVER", "UNDER"]
 
@@ -484,28 +485,25 @@ SELECT p.url, p.fetched_at, p.crawl_id, p.http_status, p.STAT, p.page,
 FROM pages p LEFT JOIN bad b ON b.url = p.url AND b.fetched_at = p.fetched_at"""
 
 
-def line_history_store(spark: SparkSession, root: str):
-    """The stored line history, one partition per crawl."""
-    from courtcast.sources.versioned import VersionedTable
-    return VersionedTable(spark, root, LINE_HISTORY_SCHEMA, ["crawl_id"])
+CRAWLS = T.StructType([T.StructField("crawl_id", T.LongType()), T.StructField("fetches", T.LongType())])
 
 
 def append_line_history(spark: SparkSession, pages: DataFrame, markets: DataFrame, root: str) -> DataFrame:
     """Bring the stored history up to date with ``pages``, then read the whole history.
 
-    Each commit notes how many fetches every crawl had and when the last one was. A crawl
-    whose note differs, because it is new or pages of it came later, is read again and
-    replaces what was stored for it; the others are left untouched.
+    A crawl's lines are stored with the number of fetches that it had then. A crawl with
+    another number now, because it is new or pages of it came later, is read again; the
+    others are left untouched. Reading takes the lines stored with each crawl's last number.
     """
-    store = line_history_store(spark, root)
-    noted = {note for token in store.tokens() for note in token.split()}
-    fetches = pages.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("fetched_at")).alias("last")).collect()
-    new = {r.crawl_id: f"{r.crawl_id}:{r.n}:{r.last}" for r in fetches}
-    new = {crawl: note for crawl, note in new.items() if note not in noted}
-    if new:
-        changed = pages.where(F.col("crawl_id").isin(sorted(new)))
-        store.commit(build_line_history(changed, markets, spark),
-                     replaces=[store.partition_path({"crawl_id": crawl}) for crawl in new],
-                     token=" ".join(sorted(new.values())))
-    return store.read()
+    lines, crawls = f"{root}/lines", f"{root}/crawls"
+    counted = pages.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("fetches"))
+    changed = counted.join(read_stored(spark, crawls, CRAWLS), ["crawl_id", "fetches"], "left_anti").collect()
+    if changed:  # one row a crawl
+        again = spark.createDataFrame(changed, CRAWLS)
+        read = pages.where(F.col("crawl_id").isin([r.crawl_id for r in changed]))
+        write_partitions(build_line_history(read, markets, spark).join(again, "crawl_id"),
+                         lines, "crawl_id", "fetches")
+        write_partitions(again, crawls, "crawl_id")
+    stored = read_stored(spark, lines, T.StructType([*LINE_HISTORY_SCHEMA.fields, CRAWLS["fetches"]]))
+    return stored.join(read_stored(spark, crawls, CRAWLS), ["crawl_id", "fetches"], "left_semi").select(
+        *LINE_HISTORY_SCHEMA.fieldNames())

@@ -18,9 +18,8 @@ from courtcast.functions import scalars as S
 from courtcast.operators import ridge
 from courtcast.plans import landing, markets, models, reports
 from courtcast.plans.timeline import build_timeline
-from courtcast.session import scratch_path, session_time_zone
+from courtcast.session import scratch_path, session_time_zone, unique_name
 from courtcast.sources.landed import Landed
-from courtcast.sources.versioned import unique_name
 
 
 class Pipeline:

@@ -40,14 +40,13 @@ def eligible_players(spark: SparkSession, data_dir: str, path: str | None = None
 def game_logs(spark: SparkSession, data_dir: str, root: str | None = None, seasons=None) -> DataFrame:
     """Latest version of each player's game with phase, opponent code and id.
 
-    Written into a store partitioned by season and phase; only the partitions of the
+    Written into a table partitioned by season and phase; only the partitions of the
     seasons processed are replaced.
     """
-    from courtcast.plans import refresh, upserts
+    from courtcast.plans import refresh
     p = Pipeline(spark, data_dir)
-    store = upserts.game_log_store(spark, root or _fresh(spark, "game_logs"))
-    refresh.write_game_logs(store, p.landed.box_scores, p.landed.teams, seasons)
-    return upserts.read_game_logs(store)
+    return refresh.write_game_logs(p.landed.box_scores, p.landed.teams,
+                                   root or _fresh(spark, "game_logs"), seasons)
 
 
 def upcoming_matchups(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -61,9 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def unique_name(prefix: str) -> str:
+    """A folder name that no earlier run has used."""
+    return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run's output."""
-    return f"{checkpoint_root(spark)}/courtcast/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/courtcast/{unique_name(name)}"
 
 
 def session_time_zone(spark: SparkSession) -> str:

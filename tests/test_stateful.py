@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.plans import landing, refresh, upserts
 from courtcast.plans.pipeline import Pipeline
 from courtcast.sources.landed import Landed
+from courtcast.sources.stored import BATCH, read_batches
 from courtcast.streaming import feeds
 
 
@@ -22,16 +23,17 @@ def test_upsert_order_and_replay_do_not_matter(spark, sf0001, scratch):
     early = box.where(F.unix_micros("ingested_at") <= cut)
     late = box.where(F.unix_micros("ingested_at") > cut)
     slices = [late.where(F.abs(F.hash("PLAYER_ID", "GAME_ID", "ingested_at")) % 3 == i) for i in range(3)]
-    store = upserts.game_log_store(spark, f"{scratch}/logs")
-    upserts.initial_load(store, early, L.teams)
-    for s in reversed(slices):
-        upserts.merge_batch(store, s, L.teams)
-    upserts.merge_batch(store, slices[1], L.teams)
-    assert same_rows(upserts.read_game_logs(store), landing.build_game_logs(box, L.teams))
-    version = store.latest()["version"]
-    assert upserts.merge_batch(store, slices[0], L.teams, token="t1")
-    assert not upserts.merge_batch(store, slices[0], L.teams, token="t1")
-    assert store.latest()["version"] == version + 1
+    path = f"{scratch}/logs"
+    upserts.merge_batch(early, L.teams, path, "early")
+    for i in reversed(range(3)):
+        upserts.merge_batch(slices[i], L.teams, path, i)
+    expected = landing.build_game_logs(box, L.teams)
+    assert same_rows(upserts.read_game_logs(spark, path), expected)
+    rows = read_batches(spark, path, upserts.stored_schema()).count()
+    upserts.merge_batch(slices[1], L.teams, path, 1)  # a replay takes the place of the first try
+    assert read_batches(spark, path, upserts.stored_schema()).count() == rows
+    upserts.merge_batch(slices[0], L.teams, path, "again")  # the same rows as another batch
+    assert same_rows(upserts.read_game_logs(spark, path), expected)
 
 
 def test_run_upsert_resumes(spark, sf0001, scratch):
@@ -62,8 +64,8 @@ def test_game_log_stream_in_several_batches_and_restart(spark, sf0001, scratch):
         os.link(f, f"{stream_dir}/{os.path.basename(f)}")
     root = f"{scratch}/stream_state"
     out = feeds.run_game_logs_stream(spark, stream_dir, L.teams, root, max_files_per_trigger=1)
-    store = upserts.game_log_store(spark, f"{root}/game_logs")
-    assert len([t for t in store.tokens() if t.startswith("batch-")]) == 3
+    stored = read_batches(spark, f"{root}/game_logs", upserts.stored_schema())
+    assert stored.select(BATCH).distinct().count() == 3
     expected = landing.build_game_logs(L.box_scores, L.teams)
     assert same_rows(out, expected)
     again = feeds.run_game_logs_stream(spark, stream_dir, L.teams, root, max_files_per_trigger=1)
@@ -81,9 +83,9 @@ def test_game_log_stream_in_several_batches_and_restart(spark, sf0001, scratch):
 def test_refresh_resumes_after_a_stop(spark, sf0001, scratch):
     root = f"{scratch}/refresh"
     assert refresh.full_refresh(spark, sf0001, root, stop_after="timeline") is None
-    assert refresh.finished_stages(spark, root) == refresh.STAGES[:5]
+    assert list(refresh.finished_stages(spark, root)) == refresh.STAGES[:5]
     resumed = refresh.full_refresh(spark, sf0001, root)
-    assert refresh.finished_stages(spark, root) == refresh.STAGES
+    assert list(refresh.finished_stages(spark, root)) == refresh.STAGES
     direct = Pipeline(spark, sf0001).best_bet
     assert resumed.count() == direct.count()
     key = ["PLAYER_NAME", "GAME_DATE", "STAT"]
@@ -91,7 +93,7 @@ def test_refresh_resumes_after_a_stop(spark, sf0001, scratch):
     assert j.count() == direct.count()
     assert j.where(~F.col("a.LINE").eqNullSafe(F.col("b.LINE"))).count() == 0
     assert j.where(F.abs(F.col("a.PREDICT") - F.col("b.PREDICT")) > 1e-6).count() == 0
-    stored = spark.read.json(refresh._done_markers(spark, root)["predicted_stats"]["path"])
+    stored = spark.read.json(refresh.finished_stages(spark, root)["predicted_stats"][0])
     assert "VALUE" in stored.columns and stored.where(F.col("VALUE").isNull()).count() > 0
 
 
@@ -140,10 +142,10 @@ def test_refresh_stops_on_a_failing_stage_and_resumes(spark, sf0001, scratch, mo
     monkeypatch.setattr(Pipeline, "upcoming_matchups", property(broken))
     with pytest.raises(RuntimeError, match="pages unreadable"):
         refresh.full_refresh(spark, sf0001, root)
-    assert refresh.finished_stages(spark, root) == ["eligible_players", "game_logs"]
+    assert list(refresh.finished_stages(spark, root)) == ["eligible_players", "game_logs"]
     monkeypatch.setattr(Pipeline, "upcoming_matchups", property(original))
     refresh.full_refresh(spark, sf0001, root, stop_after="prop_lines")
-    assert refresh.finished_stages(spark, root) == refresh.STAGES[:4]
+    assert list(refresh.finished_stages(spark, root)) == refresh.STAGES[:4]
 
 
 def test_odds_stream_restart_keeps_lines(spark, sf001, scratch):
@@ -173,9 +175,12 @@ def _arrivals(spark, df, order, parts, folder):
     return names
 
 
-def test_best_bet_stream_recomputes_when_input_arrives(spark, sf0001, scratch):
-    from courtcast.sources.versioned import VersionedTable
+def test_best_bet_stream_recomputes_when_input_arrives(spark, sf0001, scratch, monkeypatch):
     from courtcast.streaming import report
+
+    def reports_stored():
+        return read_batches(spark, f"{root}/best_bet", report.BEST_BET).select(BATCH).distinct().count()
+
     L = Landed(spark, sf0001)
     box_dir, page_dir = f"{scratch}/box", f"{scratch}/pages"
     box_files = _arrivals(spark, L.box_scores, ["ingested_at", "PLAYER_ID", "GAME_ID"], 2, box_dir)
@@ -184,12 +189,15 @@ def test_best_bet_stream_recomputes_when_input_arrives(spark, sf0001, scratch):
     os.link(page_files[0][0], f"{page_dir}/{page_files[0][1]}")
     root = f"{scratch}/bb"
     report.run_best_bet_stream(spark, sf0001, root, box_scores_path=box_dir, pages_path=page_dir)
-    first_tokens = VersionedTable(spark, f"{root}/best_bet", None).tokens()
+    assert reports_stored() == 1
     os.link(box_files[1][0], f"{box_dir}/{box_files[1][1]}")
     os.link(page_files[1][0], f"{page_dir}/{page_files[1][1]}")
     final = report.run_best_bet_stream(spark, sf0001, root, box_scores_path=box_dir, pages_path=page_dir)
-    tokens = VersionedTable(spark, f"{root}/best_bet", None).tokens()
-    assert len(first_tokens) == 1 and len(tokens) == 2
+    assert reports_stored() == 2
+    with monkeypatch.context() as m:  # without new input, nothing is fitted
+        m.setattr(Pipeline, "fitted", property(lambda self: 1 / 0))
+        again = report.run_best_bet_stream(spark, sf0001, root, box_scores_path=box_dir, pages_path=page_dir)
+        assert same_rows(again, final)
     direct = Pipeline(spark, sf0001).best_bet
     key = ["PLAYER_NAME", "GAME_DATE", "STAT"]
     j = final.alias("a").join(direct.alias("b"), key)
