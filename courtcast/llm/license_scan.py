@@ -8,8 +8,9 @@ which a share j is common collides with probability 1 - (1 - j) ** 2.
 
 A retrieved template counts when the text holds at least ``CONTAINMENT`` of its triples. The
 notices of the GNU licenses differ in a word or a number only, so the text must also hold the
-name and version in one phrase.
-A null or empty text has no notices.
+name and version in one phrase. An SPDX tag names its licenses itself, so it is read as it is.
+A null or empty text has no notices. Repeated notices count once. A column named ``licenses``
+is replaced.
 """
 
 from __future__ import annotations
@@ -34,15 +35,21 @@ GNU_LICENSES = [
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
 ]
 
+# An SPDX tag with its licenses, as in "SPDX-License-Identifier: MIT OR (Apache-2.0 AND BSD-3-Clause)".
+SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9.+-]+[)]*(?:[ \t]+(?:OR|AND|WITH)[ \t]+[(]*[A-Za-z0-9.+-]+[)]*)*)"
+
 # License name and the notice by which texts declare it.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                    "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
+    ("BSD-2-Clause", "under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "under the BSD 3-Clause License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -71,9 +78,9 @@ def gnu_phrase(name: str, version: str) -> str:
 
 
 def _pairs(left: Column, right: Column, shift: int, combine) -> Column:
-    """``combine`` of each element of left with the one of right ``shift`` places later."""
-    n = F.size(left) - shift
-    return F.zip_with(F.slice(left, 1, F.greatest(n, F.lit(0))), F.slice(right, shift + 1, F.size(right)), combine)
+    """``combine`` of each element of left with the one of right ``shift`` places later, while both last."""
+    n = F.greatest(F.least(F.size(left), F.size(right) - shift), F.lit(0))
+    return F.zip_with(F.slice(left, 1, n), F.slice(right, shift + 1, n), combine)
 
 
 def triples(text: Column) -> Column:
@@ -82,8 +89,7 @@ def triples(text: Column) -> Column:
     def joined(w: Column) -> Column:
         two = _pairs(w, w, 1, lambda a, b: F.xxhash64(a, b))
         return _pairs(two, w, 2, lambda a, b: F.xxhash64(a, b))
-    return bind(words, lambda w: F.when(F.size(w) < 3, F.array().cast("array<bigint>")).otherwise(
-        F.slice(joined(w), 1, F.size(w) - 2)))
+    return bind(words, joined)
 
 
 def window_keys(shingles: Column) -> Column:
@@ -104,6 +110,16 @@ def template_table(spark: SparkSession, notices=tuple(NOTICES)) -> tuple[Column,
     return table, sorted({k for r in rows for k in r["keys"]})
 
 
+def tagged_licenses(text: Column) -> Column:
+    """The licenses named in SPDX tags, without what is said of later versions or exceptions."""
+    tags = F.array_join(F.regexp_extract_all(text, F.lit(SPDX_TAG), F.lit(1)), " AND ")
+    plain = F.regexp_replace(F.regexp_replace(tags, r"[ \t]+WITH[ \t]+[^ \t]+", ""), "[()]", "")
+    names = F.transform(F.split(plain, r"[ \t]+(?:OR|AND)[ \t]+"),
+                        lambda name: F.regexp_replace(name, r"(?:-only|-or-later|\+)?\.?$", ""))
+    return F.when(text.contains("SPDX-License-Identifier:"), F.array_remove(names, "")).otherwise(
+        F.array().cast("array<string>"))
+
+
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without ``text_col`` and with ``licenses``: the distinct names of the notices found."""
     templates, known = template_table(docs.sparkSession)
@@ -121,6 +137,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return bind(hits, lambda h: F.when(F.size(h) == 0, F.array().cast("array<string>")).otherwise(
             F.array_sort(F.array_except(F.transform(found(h), lambda t: t.license), unnamed))))
 
-    others = [c for c in docs.columns if c != text_col]
-    return docs.select(*others, bind(triples(docs[text_col]), lambda s: F.when(may_match(s), verified(s)).otherwise(
-        F.array().cast("array<string>"))).alias("licenses"))
+    others = [docs[c] for c in docs.columns if c not in (text_col, "licenses")]
+    noticed = bind(triples(docs[text_col]), lambda s: F.when(may_match(s), verified(s)).otherwise(
+        F.array().cast("array<string>")))
+    return docs.select(*others, F.array_sort(F.array_union(noticed, tagged_licenses(docs[text_col]))).alias("licenses"))
