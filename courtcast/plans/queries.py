@@ -232,6 +232,11 @@ def defense_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return scouting.defense_by_position(p.game_logs, p.landed.player_totals)
 
 
+def player_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of team games that each player missed, and when they returned."""
+    return scouting.player_absences(Pipeline(spark, data_dir).game_logs)
+
+
 def line_player_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on archived prop pages linked to player ids, with ambiguous and unmatched ones."""
     p = Pipeline(spark, data_dir)

@@ -1,4 +1,4 @@
-"""What opponents allow, and which player a posted name stands for."""
+"""What opponents allow, which games players missed, and which player a posted name stands for."""
 
 from __future__ import annotations
 
@@ -34,6 +34,28 @@ def defense_by_position(game_logs: DataFrame, player_totals: DataFrame) -> DataF
                     F.try_divide("allowed", "league").alias("ratio")))
 
 
+def player_absences(game_logs: DataFrame) -> DataFrame:
+    """Runs of consecutive team games that a player missed, and the date they returned.
+
+    A player belongs to the team of their last game until they play for another one, or until
+    the season ends. So each absence lies between one of their games and the next, and is the
+    part of that team's schedule in between. Games of one day are in the order of their ids, also
+    where a traded player's old and new team both play that day. A schedule is one array per
+    team and season.
+    """
+    game = F.struct("GAME_DATE", "GAME_ID")
+    schedules = game_logs.groupBy("SEASON_ID", "TEAM_ABBREVIATION").agg(F.collect_set(game).alias("schedule"))
+    season = Window.partitionBy("PLAYER_ID", "SEASON_ID").orderBy("played")
+    played = game_logs.select("PLAYER_ID", "SEASON_ID", "TEAM_ABBREVIATION", game.alias("played"))
+    gaps = played.withColumn("next", F.lead("played").over(season)).join(
+        schedules, ["SEASON_ID", "TEAM_ABBREVIATION"]).withColumn("missed", F.filter(
+            "schedule", lambda g: (g > F.col("played")) & (F.col("next").isNull() | (g < F.col("next")))))
+    return gaps.where(F.size("missed") > 0).select(
+        "PLAYER_ID", "SEASON_ID", F.row_number().over(season).alias("absence_no"), "TEAM_ABBREVIATION",
+        F.array_min("missed")["GAME_DATE"].alias("first_missed"), F.array_max("missed")["GAME_DATE"].alias("last_missed"),
+        F.size("missed").cast("long").alias("games"), F.col("next")["GAME_DATE"].alias("returned"))
+
+
 def line_player_match(line_history: DataFrame, game_logs: DataFrame, days: int = 365) -> DataFrame:
     """The player ids that each listed name can stand for: MATCHED, AMBIGUOUS or UNMATCHED.
 
@@ -71,3 +93,32 @@ DEFENSE_BY_POSITION_SQL = f"""WITH {GAME_LOGS_CTE}, positions AS (
 ), team AS (SELECT SEASON_ID, TEAM, POSITION, STAT, count(v) AS n, avg(v) AS allowed FROM values_allowed GROUP BY ALL)
 SELECT SEASON_ID, TEAM, POSITION, STAT, n, allowed, league, CASE WHEN league <> 0 THEN allowed / league END AS ratio
 FROM team JOIN league USING (SEASON_ID, POSITION, STAT) WHERE n > 0"""
+
+
+PLAYER_ABSENCES_SQL = f"""WITH {GAME_LOGS_CTE}, team_games AS (
+  SELECT DISTINCT SEASON_ID, TEAM_ABBREVIATION, GAME_DATE, GAME_ID FROM game_logs
+), turns AS (
+  SELECT PLAYER_ID, SEASON_ID, TEAM_ABBREVIATION, (GAME_DATE, GAME_ID) AS starts
+  FROM game_logs
+  QUALIFY TEAM_ABBREVIATION IS DISTINCT FROM
+          lag(TEAM_ABBREVIATION) OVER (PARTITION BY PLAYER_ID, SEASON_ID ORDER BY GAME_DATE, GAME_ID)
+), spells AS (
+  SELECT *, lead(starts) OVER (PARTITION BY PLAYER_ID, SEASON_ID ORDER BY starts) AS ends FROM turns
+), covered AS (
+  SELECT s.*, t.GAME_DATE, t.GAME_ID, g.GAME_ID IS NULL AS missed,
+         count(g.GAME_ID) OVER (PARTITION BY s.PLAYER_ID, s.SEASON_ID, s.starts ORDER BY t.GAME_DATE, t.GAME_ID) AS run
+  FROM spells s
+  JOIN team_games t ON t.SEASON_ID = s.SEASON_ID AND t.TEAM_ABBREVIATION = s.TEAM_ABBREVIATION
+   AND (t.GAME_DATE, t.GAME_ID) >= s.starts AND (s.ends IS NULL OR (t.GAME_DATE, t.GAME_ID) < s.ends)
+  LEFT JOIN game_logs g ON g.PLAYER_ID = s.PLAYER_ID AND g.GAME_ID = t.GAME_ID
+), absences AS (
+  SELECT PLAYER_ID, SEASON_ID, TEAM_ABBREVIATION, starts, run, min(GAME_DATE) AS first_missed,
+         max(GAME_DATE) AS last_missed, count(*) AS games, max((GAME_DATE, GAME_ID)) AS last_game
+  FROM covered WHERE missed GROUP BY ALL
+)
+SELECT a.PLAYER_ID, a.SEASON_ID,
+       CAST(row_number() OVER (PARTITION BY a.PLAYER_ID, a.SEASON_ID ORDER BY a.starts, a.run) AS INTEGER) AS absence_no,
+       a.TEAM_ABBREVIATION, first_missed, last_missed, games, min(g.GAME_DATE) AS returned
+FROM absences a LEFT JOIN game_logs g ON g.PLAYER_ID = a.PLAYER_ID AND g.SEASON_ID = a.SEASON_ID
+ AND (g.GAME_DATE, g.GAME_ID) > a.last_game
+GROUP BY a.PLAYER_ID, a.SEASON_ID, a.TEAM_ABBREVIATION, a.starts, a.run, first_missed, last_missed, games"""
