@@ -9,7 +9,7 @@ map. Training rows are never copied, whatever the number of cut-offs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,44 +25,6 @@ def part_of(period, group: str) -> str:
     return f"{period}{SEP}{group}"
 
 
-@dataclass
-class PeriodSums:
-    """Plain sums of one group's rows in one period."""
-
-    rows: int
-    sums: np.ndarray
-    counts: np.ndarray
-    levels: dict[tuple[str, str], int]  # (column, level) -> rows
-
-    def __add__(self, other: PeriodSums) -> PeriodSums:
-        levels = dict(self.levels)
-        for key, n in other.levels.items():
-            levels[key] = levels.get(key, 0) + n
-        return PeriodSums(self.rows + other.rows, self.sums + other.sums, self.counts + other.counts, levels)
-
-    def design(self, spec: ridge.RidgeSpec) -> ridge.GroupDesign:
-        means = np.where(self.counts > 0, self.sums / np.maximum(self.counts, 1), np.nan)
-        own = {c: sorted((level for column, level in self.levels if column == c), key=lambda x: x.encode())
-               for c in spec.categoricals}
-        shares = {c: [self.levels[c, level] / self.rows for level in levels] for c, levels in own.items()}
-        return ridge.GroupDesign(means, own, shares)
-
-
-def period_sums(rows: DataFrame, spec: ridge.RidgeSpec) -> dict[str, PeriodSums]:
-    """Sums by part (period and group); their number and size do not depend on the rows."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(spec.numeric):
-        aggs += [F.sum(c).alias(f"s{i}"), F.count(c).alias(f"n{i}")]
-    found = {}
-    for row in rows.groupBy(PART).agg(*aggs).collect():
-        at = range(len(spec.numeric))
-        found[row[PART]] = PeriodSums(row["rows"], np.array([row[f"s{i}"] or 0.0 for i in at]),
-                                      np.array([row[f"n{i}"] for i in at]), {})
-    for row in ridge.category_levels(rows, replace(spec, group=PART)).collect():
-        found[row[PART]].levels[row["column"], row["level"]] = row["rows"]
-    return found
-
-
 def _map_to(design: ridge.GroupDesign, whole: ridge.GroupDesign, spec: ridge.RidgeSpec) -> np.ndarray:
     """From (features centred on all rows, missing indicators, all levels, one) to a cut-off's features."""
     size = len(spec.numeric)
@@ -85,9 +47,9 @@ def fit_at_cutoffs(rows: DataFrame, cutoffs: list, spec: ridge.RidgeSpec, period
     """
     spark = rows.sparkSession
     rows = rows.where(F.col(period) < len(cutoffs)).withColumn(PART, F.concat_ws(SEP, F.col(period), F.col(spec.group)))
-    sums = period_sums(rows, spec)
+    sums = ridge.group_sums(rows, replace(spec, group=PART))
     groups = sorted({part.split(SEP, 1)[1] for part in sums})
-    running: dict[tuple[int, str], PeriodSums] = {}
+    running: dict[tuple[int, str], ridge.GroupSums] = {}
     for g in groups:
         for k in range(len(cutoffs)):
             own = [s for s in (running.get((k - 1, g)), sums.get(part_of(k, g))) if s]

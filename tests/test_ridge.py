@@ -94,3 +94,15 @@ def test_one_training_row_predicts_its_value(spark):
     (m,) = ridge.model_table(spark, fit, spec).collect()
     assert m.alpha is None and m.loo_mse is None and m.intercept == 7.0 and m.coef == [0.0]
     assert fit.loo_table(spark, spec).count() == 0
+
+
+def test_missing_targets_add_one_matrix_per_target(spark):
+    """Any mix of missing targets needs no more than one sum per target beside the common one."""
+    targets = ["y1", "y2", "y3", "y4"]
+    rows = [("G", float(i), *(float(i + t) if i >> t & 1 else None for t in range(4))) for i in range(48)]
+    df = spark.createDataFrame(rows, "POSITION string, x double, " + ", ".join(f"{t} double" for t in targets))
+    spec = ridge.RidgeSpec(numeric=["x"], categoricals=[], targets=targets, alphas=[1.0])
+    stats = ridge.gram_statistics(df, ridge.build_designs(df, spec), spec)
+    assert len(stats) == len(targets) + 1
+    for t, target in enumerate(targets):
+        assert sum(r["n"] for r in stats if r["pattern"] >> t & 1) == sum(row[2 + t] is not None for row in rows)
