@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # can be cut there before the split pattern is applied.
 _CUT = regex.compile(r" (?=\S)")
 _SPACE_RUN = regex.compile(r" (?!\S)")
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 MOST_REMEMBERED = 400_000
 
 
