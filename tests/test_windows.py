@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtcast.operators import windows as W
+from courtcast.operators.packed import unpack
 
 # Games 1..6 are past, game 4 has a missing value, game 7 is the upcoming placeholder.
 SERIES = [(1, "A", 10.0), (2, "B", 20.0), (3, "A", 30.0), (4, "B", None), (5, "A", 50.0),
@@ -105,3 +106,26 @@ def test_partition_count_does_not_matter(spark):
     cols = [c.alias(f"f{i}") for i, c in enumerate(W.feature_columns(["x"]))]
     b = frame(spark).repartition(5).select("GAME_ID", *cols).orderBy("GAME_ID").collect()
     assert a == b
+
+
+def test_packed_features_equal_the_window_functions(spark):
+    rows = [(p, pos, dt.date(2024, 1, 1) + dt.timedelta(d) if d % 11 else None, int(d == 29), f"g{d:02}", "ABC"[d * d % 3] if d % 7 else None,
+             None if (d + p) % 4 == 0 else float(d * p % 13), float("nan") if d == 25 else d / 7)
+            for p in (1, 2, 3) for pos in ("G", None) for d in range(30 if p < 3 else 1)]
+    df = spark.createDataFrame(rows, "PLAYER_ID long, POSITION string, GAME_DATE date, FUTURE_GAME int, GAME_ID string, "
+                                     "OPPONENT string, x double, y double")
+    key = ["PLAYER_ID", "POSITION", "GAME_ID"]
+    want = {(r.PLAYER_ID, r.POSITION, r.GAME_ID): r[len(df.columns):] for r in W.with_features(df, ["x", "y"]).collect()}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)  # series go on over several batches
+    try:
+        got = W.with_packed_features(df.coalesce(1), ["x", "y"], "packed").toArrow()
+    finally:
+        spark.conf.set(size, before)
+    values, missing = unpack(got["packed"].combine_chunks())
+    assert len(got) == len(want) == len(rows)
+    for p, pos, game, own, gaps in zip(*(got[c].to_pylist() for c in key), values, missing):
+        expected = want[p, pos, game]
+        assert gaps.tolist() == [v is None for v in expected]
+        assert own[~gaps].tolist() == pytest.approx([v for v in expected if v is not None], rel=1e-12, nan_ok=True)
