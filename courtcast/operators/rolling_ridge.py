@@ -58,13 +58,11 @@ def fit_at_cutoffs(rows: DataFrame, cutoffs: list, spec: ridge.RidgeSpec, period
     whole = {g: running[len(cutoffs) - 1, g].design(spec) for g in groups}
 
     flags = [f"{c}__missing" for c in spec.numeric]
-    wide = ridge.RidgeSpec([*spec.numeric, *flags], spec.categoricals, spec.targets, spec.alphas, PART)
-    flagged = rows.select(PART, *spec.numeric, *spec.categoricals, *spec.targets,
-                          *[F.col(c).isNull().cast("double").alias(f) for c, f in zip(spec.numeric, flags)])
+    wide = replace(spec, numeric=[*spec.numeric, *flags], group=PART, flagged=True)
     wide_designs = {part: ridge.GroupDesign(np.append(whole[g].numeric_means, np.zeros(len(flags))), whole[g].levels)
                     for part in sums for g in [part.split(SEP, 1)[1]]}
     parts: dict[tuple[str, int], list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]] = {}
-    for row in ridge.gram_statistics(flagged, wide_designs, wide):
+    for row in ridge.gram_statistics(rows, wide_designs, wide):
         at, g = row["grp"].split(SEP, 1)
         size = len(row["sz"]) + 1
         square = np.empty((size, size))
