@@ -18,6 +18,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,14 +196,23 @@ class SharedRanks:
         return self._codecs[self.key]
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about a block, by the size of the last column."""
+    ends = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).to_numpy(), dtype=np.int64)
+    starts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_CHARS)) + 1).tolist()]
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def _with_column(df: DataFrame, name: str, kind: str, source: str, function) -> DataFrame:
     """``df`` without ``source``, with a column made from it by ``function(values)``."""
     others = [c for c in df.columns if c != source]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array(function(batch.column(len(others)).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*others, name])
+            for run in _runs(batch):  # only one run's texts and ids are held as Python values
+                made = pa.array(function(run.column(len(others)).to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([*run.columns[:-1], made], [*others, name])
 
     schema = df.select(*others, F.lit(None).cast(kind).alias(name)).schema
     return df.select(*others, source).mapInArrow(add, schema)
