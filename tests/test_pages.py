@@ -125,6 +125,21 @@ def test_all_named_character_references_are_decoded(spark):
     assert "Luka Don\u010di\u0107 &lt; &unknown;" in [r.PLAYER for r in P.html_table_rows(df).collect()]
 
 
+def test_references_to_no_character_stay(spark):
+    page = PAGE.replace("Jo&#39;el  Doe", "Jo&#55296; &#9999999; &#x41;")  # made-up: half a surrogate pair, a number too high
+    df = pages_df(spark, [(URL.format(slug="points", page=1), 1, dt.datetime(2025, 2, 28, 15), 200, page)])
+    assert P.html_table_rows(df).where("row_no = 1").first().PLAYER == "Jo&#55296; &#9999999; A"
+
+
+def test_a_long_page_is_read_in_parts(spark):
+    row = '<tr><th>Max &amp; Roe</th><td>O 3.5 -110</td><td>U 3.5 -110</td></tr>'
+    page = PAGE.replace("</tbody>", row * (P.ROWS_AT_ONCE + 5) + "</tbody>")
+    df = pages_df(spark, [(URL.format(slug=slug, page=1), 1, dt.datetime(2025, 2, 28, 15), 200, page) for slug in ("points", "blocks")])
+    rows = P.page_table_rows(df.coalesce(1)).where("PLAYER = 'Max & Roe'")
+    assert rows.groupBy("url").agg(F.count("*").alias("n"), F.max("row_no").alias("last")).select("n", "last").collect() == [
+        (P.ROWS_AT_ONCE + 5, P.ROWS_AT_ONCE + 8)] * 2
+
+
 def test_an_unposted_market_keeps_its_lines_over_several_rounds(spark):
     at = lambda day, hour=15: dt.datetime(2025, 2, day, hour)
     market = spark.createDataFrame([("PTS", "points", "Points"), ("BLK", "blocks", "Blocks")], "STAT string, slug string, label string")
