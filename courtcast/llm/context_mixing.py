@@ -78,7 +78,7 @@ def _context_odds(docs: DataFrame, text_col: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(CONTEXTS), size), np.int64)
         for batch in batches:
-            for _, texts in blocks(batch.column(0)):
+            for _, texts in blocks(batch.column(0), 2 * BLOCK_BYTES):
                 data = TextBytes(texts)
                 for own, context in zip(total, CONTEXTS):
                     for entries in data.entries(context):

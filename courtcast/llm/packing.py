@@ -137,6 +137,7 @@ def cut_documents(docs: DataFrame, encoder: Callable[[], Callable[[str], np.ndar
     """One row per piece, with its task and its place among the task's pieces of equal length."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this process left behind
         encode, task = encoder(), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:

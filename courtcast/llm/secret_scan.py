@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_ALTERNATIVES = 64
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20  # the trigram codes of a block take many times its size
 
 
 @dataclass(frozen=True)

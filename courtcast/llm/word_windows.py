@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20  # a block's hashes take many times its size
 _BREAK = np.zeros(256, bool)
 _BREAK[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
