@@ -58,3 +58,20 @@ def test_html_is_never_shuffled(spark, sf0001):
                 assert not re.search(r"\bhtml#", b), b
     finally:
         spark.conf.set(name, before)
+
+
+def test_games_are_moved_once_on_the_way_to_the_models(spark, sf0001):
+    """Also when no table is small enough to broadcast, the box scores are shuffled by player alone."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        p = Pipeline(spark, sf0001)
+        moved = [b for b in exchange_inputs(spark, models.build_packed_features(p.timeline)) if re.search(r"\bPLUS_MINUS#", b)]
+    finally:
+        spark.conf.set(name, before)
+    assert len(moved) == 1, moved
+
+
+def test_posted_lines_are_read_from_the_pages_once(spark, sf0001):
+    assert "MapInArrow" not in plan_text(Pipeline(spark, sf0001).prop_lines)
